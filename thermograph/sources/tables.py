@@ -22,3 +22,18 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named table. Column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's cores) before CPU-heavy per-row work such as XML decoding.
+
+    A scan of a few large files can yield fewer splits than there are cores;
+    those rows are redistributed round-robin. Inputs that already have
+    enough splits (any large table) pass through without a shuffle. Batch
+    DataFrames only.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

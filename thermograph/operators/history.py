@@ -42,7 +42,9 @@ def to_history_rows(parsed: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("active_to"),
         F.when(valid, F.lit(False)).alias("active_flag"),
     )
-    return rows.dropDuplicates(["id"])
+    # Copies of a payload give identical rows: a whole-row distinct is a hash
+    # aggregate with map-side combining.
+    return rows.distinct()
 
 
 def new_payloads(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -65,13 +65,17 @@ def decode_fields(df: DataFrame, payload_col: str = "raw_xml") -> DataFrame:
         F.expr(D.bad_unit_sql(_VALUES)).alias(_BAD_UNIT),
         F.expr(D.bad_number_sql(_VALUES)).alias(_BAD_NUMBER),
     )
-    return step.select(
+    decoded = step.select(
         "*",
         F.expr(D.reject_reason_sql(
             malformed=_MALFORMED, bad_unit=_BAD_UNIT, bad_number=_BAD_NUMBER, has_ts=_HAS_TS,
             ts=_TS, city_text=_CITY_TEXT, n_values=f"size({_VALUES})", c=_C, f=_F,
         )).alias(_REASON),
     )
+    # A second generator pins the computed fields: a later filter on the
+    # reason or a reading field reads them instead of re-deriving the rules.
+    fields = [c for c in decoded.columns if c not in df.columns]
+    return decoded.select(*df.columns, F.inline(F.array(F.struct(*fields))))
 
 
 def _drop_decode(df: DataFrame) -> DataFrame:
@@ -110,13 +114,13 @@ def valid_readings(parsed: DataFrame) -> DataFrame:
     """Valid rows of ``parse_readings``, one per distinct payload:
     ``id, city, timestamp, celsius, fahrenheit``. No time filter.
 
-    Repeats of a payload decode identically, so deduplication needs only the
-    id and runs after the payload text is dropped; the partial aggregate
-    collapses copies before the shuffle.
+    Repeats of a payload decode identically, so the rows are deduplicated
+    whole after the payload text is dropped: a hash aggregate whose partial
+    step collapses copies before the shuffle.
     """
     return (parsed.where(F.col("reject_reason").isNull())
             .select(payload_id("raw_xml").alias("id"), *READING_COLUMNS)
-            .dropDuplicates(["id"]))
+            .distinct())
 
 
 def recent_readings(valid: DataFrame, as_of: str | dt.datetime | None = None,

@@ -66,3 +66,35 @@ def duplicate_payloads(decoded: DataFrame, stored_history: DataFrame) -> DataFra
     archived = stored_history.select("id").distinct().withColumn("archived", F.lit(True))
     return (groups.join(archived, "id", "left")
             .withColumn("archived", F.coalesce("archived", F.lit(False))))
+
+
+# The partition audit stated in DuckDB SQL over the ``station_messages`` table.
+PARTITION_OFFSET_AUDIT_SQL = """
+SELECT kafka_partition,
+       count(*) AS records,
+       min(kafka_offset) AS min_offset,
+       max(kafka_offset) AS max_offset,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset) AS missing_offsets,
+       count(*) - count(DISTINCT kafka_offset) AS repeated_offsets,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       timezone('UTC', min(broker_ts)) AS first_arrival,
+       timezone('UTC', max(broker_ts)) AS last_arrival
+FROM station_messages
+GROUP BY kafka_partition
+"""
+
+# Repeated payloads stated in DuckDB SQL over ``station_messages`` and
+# ``reading_history``.
+DUPLICATE_PAYLOADS_SQL = """
+WITH d AS (
+  SELECT md5(decode(value)) AS id, msg_id, broker_ts
+  FROM station_messages WHERE value IS NOT NULL
+)
+SELECT d.id, count(*) AS deliveries, min(msg_id) AS first_msg_id,
+       timezone('UTC', min(broker_ts)) AS first_arrival,
+       timezone('UTC', max(broker_ts)) AS last_arrival,
+       bool_or(h.id IS NOT NULL) AS archived
+FROM d LEFT JOIN (SELECT DISTINCT id FROM reading_history) h ON h.id = d.id
+GROUP BY d.id
+HAVING count(*) >= 2
+"""

@@ -209,3 +209,28 @@ def late_interval_splits(stored: DataFrame, new: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_rows"),
         F.count(F.when(F.col("timestamp") < F.col("_stored_max"), 1)).alias("splits"),
         F.count(F.when(F.col("_tie"), 1)).alias("ties_with_stored"))
+
+
+# The consistency check stated in DuckDB SQL over ``reading_history``.
+HISTORY_CONSISTENCY_CHECK_SQL = """
+WITH v AS (SELECT * FROM reading_history WHERE city IS NOT NULL),
+nxt AS (
+  SELECT a.id, (SELECT min(b.active_from) FROM v b
+                WHERE b.city = a.city AND b.active_from > a.active_from) AS expected_to
+  FROM v a
+),
+per_city AS (
+  SELECT v.city, count(*) AS n,
+         count(*) FILTER (WHERE active_flag) AS n_current,
+         max(CASE WHEN active_flag THEN v.id END) AS current_id,
+         arg_max(v.id, (v.timestamp IS NOT NULL, v.timestamp, v.id)) AS newest_id,
+         count(*) FILTER (WHERE active_to IS DISTINCT FROM expected_to) AS bad_interval,
+         count(*) FILTER (WHERE active_from IS DISTINCT FROM v.timestamp) AS bad_start
+  FROM v JOIN nxt ON nxt.id = v.id GROUP BY v.city
+)
+SELECT city, 'several_current' AS problem, n_current AS rows FROM per_city WHERE n_current > 1
+UNION ALL SELECT city, 'no_current', n FROM per_city WHERE n_current = 0
+UNION ALL SELECT city, 'wrong_current', 1 FROM per_city WHERE n_current = 1 AND current_id <> newest_id
+UNION ALL SELECT city, 'wrong_interval', bad_interval FROM per_city WHERE bad_interval > 0
+UNION ALL SELECT city, 'start_mismatch', bad_start FROM per_city WHERE bad_start > 0
+"""

@@ -106,3 +106,84 @@ def cities_without_population(valid: DataFrame, latest: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_reading"),
         F.max("timestamp").alias("last_reading"))
     return per_city.join(latest.select(F.col("city_p").alias("city")), "city", "left_anti")
+
+
+# Population file parsing stated in DuckDB SQL over ``population_files``:
+# the reusable head of the statements below.
+_POPULATION_INGEST_CTE = """
+WITH valid AS (
+  SELECT file_name, modified_at, CASE WHEN json_valid(body) THEN body END AS body
+  FROM population_files
+), doc AS (
+  SELECT file_name, modified_at, body, coalesce(json_type(body) = 'OBJECT', false) AS is_object
+  FROM valid
+), ingest AS (
+  SELECT file_name, modified_at,
+    CASE WHEN is_object AND json_type(body, '$.city') = 'VARCHAR'
+         THEN json_extract_string(body, '$.city') END AS city,
+    CASE WHEN is_object AND json_type(body, '$.country') = 'VARCHAR'
+         THEN json_extract_string(body, '$.country') END AS country,
+    CASE WHEN is_object AND json_type(body, '$.population_M') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(body, '$.population_M') AS DOUBLE) END AS population_M,
+    CASE WHEN is_object AND json_type(body, '$.updated_at_ts') = 'VARCHAR'
+         THEN json_extract_string(body, '$.updated_at_ts') END AS updated_at_ts,
+    is_object
+  FROM doc
+), parsed AS (
+  SELECT *, CASE WHEN NOT is_object THEN 'malformed_json'
+                 WHEN city IS NULL OR trim(city) = '' THEN 'missing_city'
+                 WHEN country IS NULL OR trim(country) = '' THEN 'missing_country' END AS reject_reason
+  FROM ingest
+), usable AS (
+  SELECT file_name, modified_at, population_M, updated_at_ts,
+    array_to_string(list_transform(string_split(regexp_replace(trim(city), '\\s+', ' ', 'g'), ' '),
+                                   lambda w: upper(w[1]) || lower(w[2:])), ' ') AS city_p,
+    array_to_string(list_transform(string_split(regexp_replace(trim(country), '\\s+', ' ', 'g'), ' '),
+                                   lambda w: upper(w[1]) || lower(w[2:])), ' ') AS country
+  FROM parsed WHERE reject_reason IS NULL
+), latest AS (
+  SELECT country, city_p, population_M AS population FROM (
+    SELECT *, row_number() OVER (PARTITION BY country, city_p
+                                 ORDER BY updated_at_ts DESC NULLS LAST, population_M DESC NULLS LAST) AS rn
+    FROM usable) WHERE rn = 1
+)
+"""
+
+POPULATION_FILES_INGEST_SQL = _POPULATION_INGEST_CTE + """
+SELECT file_name, timezone('UTC', modified_at) AS modified_at, city, country, population_M,
+       updated_at_ts, reject_reason
+FROM parsed
+"""
+
+LATEST_POPULATION_SQL = _POPULATION_INGEST_CTE + "SELECT country, city_p, population FROM latest"
+
+POPULATION_COVERAGE_BY_COUNTRY_SQL = _POPULATION_INGEST_CTE + """
+SELECT country, count(*) AS cities, count(population) AS cities_with_population,
+       sum(population) AS total_population
+FROM latest GROUP BY country
+"""
+
+CITY_NAME_COLLISIONS_SQL = _POPULATION_INGEST_CTE + """
+SELECT city_p, list_sort(list(DISTINCT country)) AS countries,
+       CAST(count(DISTINCT country) AS INTEGER) AS n_countries
+FROM latest GROUP BY city_p HAVING count(DISTINCT country) >= 2
+"""
+
+STALE_POPULATION_FILES_SQL = _POPULATION_INGEST_CTE + """
+SELECT a.country, a.city_p, count(*) AS files,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM usable b
+         WHERE b.country = a.country AND b.city_p = a.city_p AND b.updated_at_ts IS NOT NULL
+           AND b.updated_at_ts > a.updated_at_ts AND b.modified_at < a.modified_at)) AS stale
+FROM usable a WHERE a.updated_at_ts IS NOT NULL
+GROUP BY a.country, a.city_p
+"""
+
+POPULATION_CHANGE_LOG_SQL = _POPULATION_INGEST_CTE + """
+SELECT country, city_p, updated_at_ts, population,
+       lag(population) OVER w AS previous_population,
+       population - lag(population) OVER w AS change
+FROM (SELECT DISTINCT country, city_p, updated_at_ts, population_M AS population
+      FROM usable WHERE updated_at_ts IS NOT NULL AND population_M IS NOT NULL)
+WINDOW w AS (PARTITION BY country, city_p ORDER BY updated_at_ts, population)
+"""

@@ -55,7 +55,7 @@ def new_payloads(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def touched_history(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Stored valid rows of the cities that gain a new valid row."""
     cities = new_rows.where(F.col("city").isNotNull()).select("city").distinct()
-    return stored.where(F.col("city").isNotNull()).join(cities, "city", "left_semi")
+    return history_select(stored.where(F.col("city").isNotNull()).join(cities, "city", "left_semi"))
 
 
 def with_validity(rows: DataFrame, key: str = "city", start: str = "active_from",

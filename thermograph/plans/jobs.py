@@ -222,7 +222,8 @@ def population_files_ingest(spark: SparkSession, tables_dir: str,
     ingested = populations_ingested(spark, tables_dir)
     target = quarantine or new_work_dir(spark, "population-quarantine")
     write_quarantine(ingested.where(F.col("reject_reason").isNotNull()), target)
-    return ingested
+    return ingested.select("file_name", "modified_at", "city", "country", "population_M",
+                           "updated_at_ts", "reject_reason")
 
 
 def latest_population(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +247,10 @@ def population_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest.enrich(valid(spark, tables_dir), populations(spark, tables_dir))
+    """Every valid reading with the current country and population of its
+    city name (two rows for a name in two countries, NULLs for none)."""
+    return latest.enrich(valid(spark, tables_dir), populations(spark, tables_dir)).select(
+        "id", "city", "timestamp", "celsius", "fahrenheit", "country", "population")
 
 
 def live_report(spark: SparkSession, tables_dir: str,

@@ -117,10 +117,12 @@ def rebuild_history(rows: DataFrame) -> DataFrame:
 
 def candidate_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Stored valid rows together with new valid rows; new rows start at
-    their timestamp, stored rows keep their stored start."""
-    old = stored.where(F.col("city").isNotNull()).select("id", "city", "timestamp", "active_from")
+    their timestamp, stored rows keep their stored start. ``_is_new`` marks
+    the new ones."""
+    old = stored.where(F.col("city").isNotNull()).select(
+        "id", "city", "timestamp", "active_from", F.lit(False).alias("_is_new"))
     fresh = new.where(F.col("city").isNotNull()).select(
-        "id", "city", "timestamp", F.col("timestamp").alias("active_from"))
+        "id", "city", "timestamp", F.col("timestamp").alias("active_from"), F.lit(True).alias("_is_new"))
     return old.unionByName(fresh)
 
 
@@ -128,10 +130,8 @@ def previous_reading_time(stored: DataFrame, new: DataFrame) -> DataFrame:
     """For each new valid row, the city's greatest time strictly before its
     own among stored and new valid rows."""
     cands = candidate_rows(stored, new)
-    fresh = new.where(F.col("city").isNotNull()).select("id", "city", "timestamp")
-    return previous_smaller_time(fresh, ["city"], "timestamp", "previous_time",
-                                 candidates=cands.select("city", "timestamp")).select(
-        "id", "city", "timestamp", "previous_time")
+    return (previous_smaller_time(cands, ["city"], "timestamp", "previous_time")
+            .where(F.col("_is_new")).select("id", "city", "timestamp", "previous_time"))
 
 
 def validity_intervals(stored: DataFrame, new: DataFrame) -> DataFrame:

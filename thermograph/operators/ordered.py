@@ -21,46 +21,50 @@ def _time_bucket(col: str, width_micros: int) -> Column:
     return F.floor(F.unix_micros(F.col(col)) / F.lit(width_micros))
 
 
+def _present(keys: Sequence[str], col: str) -> Column:
+    cond = F.col(col).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def next_greater_time(df: DataFrame, keys: Sequence[str], col: str, out: str,
                       bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Add ``out``: the smallest ``col`` of the same key strictly greater than
-    the row's own, or NULL. Rows sharing a time share the result."""
+    the row's own, or NULL. Rows sharing a time share the result.
+
+    The input is read once: a range window inside each (key, bucket) finds
+    the next time in the bucket, and the per-bucket first times, aggregated
+    from the same shuffled rows, carry the answer across buckets.
+    """
     keys = list(keys)
-    present = F.col(col).isNotNull()
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    times = (df.where(present).select(*keys, col).distinct()
-             .withColumn("_b", _time_bucket(col, bucket_micros)))
-    within = times.withColumn(
-        "_next_in", F.lead(col).over(Window.partitionBy(*keys, "_b").orderBy(col)))
-    firsts = times.groupBy(*keys, "_b").agg(F.min(col).alias("_first"))
+    rows = df.withColumn("_b", _time_bucket(col, bucket_micros))
+    w_in = (Window.partitionBy(*keys, "_b").orderBy(F.unix_micros(F.col(col)))
+            .rangeBetween(1, Window.unboundedFollowing))
+    rows = rows.withColumn("_next_in", F.min(col).over(w_in))
+    firsts = rows.groupBy(*keys, "_b").agg(F.min(col).alias("_first"))
     firsts = firsts.select(
         *keys, "_b", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_b")).alias("_next_first"))
-    nxt = (within.join(firsts, [*keys, "_b"])
-           .select(*keys, col, F.coalesce("_next_in", "_next_first").alias(out)))
-    return df.join(nxt, [*keys, col], "left")
+    joined = rows.join(firsts, [*keys, "_b"], "left")
+    value = F.when(_present(keys, col), F.coalesce("_next_in", "_next_first"))
+    return joined.withColumn(out, value).select(*df.columns, out)
 
 
 def previous_smaller_time(df: DataFrame, keys: Sequence[str], col: str, out: str,
-                          bucket_micros: int = HOUR_MICROS,
-                          candidates: DataFrame | None = None) -> DataFrame:
+                          bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Add ``out``: the greatest ``col`` of the same key strictly smaller than
-    the row's own, or NULL. ``candidates`` (default ``df``) supplies the
-    times to look among."""
+    the row's own, or NULL. Reads its input once, as ``next_greater_time``."""
     keys = list(keys)
-    source = candidates if candidates is not None else df
-    times = (source.where(F.col(col).isNotNull()).select(*keys, col)
-             .unionByName(df.where(F.col(col).isNotNull()).select(*keys, col))
-             .distinct()
-             .withColumn("_b", _time_bucket(col, bucket_micros)))
-    within = times.withColumn(
-        "_prev_in", F.lag(col).over(Window.partitionBy(*keys, "_b").orderBy(col)))
-    lasts = times.groupBy(*keys, "_b").agg(F.max(col).alias("_last"))
+    rows = df.withColumn("_b", _time_bucket(col, bucket_micros))
+    w_in = (Window.partitionBy(*keys, "_b").orderBy(F.unix_micros(F.col(col)))
+            .rangeBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_prev_in", F.max(col).over(w_in))
+    lasts = rows.groupBy(*keys, "_b").agg(F.max(col).alias("_last"))
     lasts = lasts.select(
         *keys, "_b", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")).alias("_prev_last"))
-    prev = (within.join(lasts, [*keys, "_b"])
-            .select(*keys, col, F.coalesce("_prev_in", "_prev_last").alias(out)))
-    return df.join(prev, [*keys, col], "left")
+    joined = rows.join(lasts, [*keys, "_b"], "left")
+    value = F.when(_present(keys, col), F.coalesce("_prev_in", "_prev_last"))
+    return joined.withColumn(out, value).select(*df.columns, out)
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order_col: str, value_col: str, out: str,
@@ -109,17 +113,13 @@ def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts:
     # Latest match inside the row's own bucket, at or before its time.
     w_in = (Window.partitionBy(*keys, "_b").orderBy("_ts", "_kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = (r_union.unionByName(l_union)
-              .withColumn("_within", F.max("_r").over(w_in))
-              .where(F.col("_kind") == 1))
-    # Latest match in any earlier bucket of the key: one row per bucket.
-    buckets = (r.groupBy(*keys, "_b").agg(F.max("_r").alias("_bm"))
-               .unionByName(l.select(*keys, "_b").distinct()
-                            .withColumn("_bm", F.lit(None).cast(rank_type))))
-    w_b = Window.partitionBy(*keys).orderBy("_b").rangeBetween(Window.unboundedPreceding, -1)
-    carry = (buckets.withColumn("_carry", F.max("_bm").over(w_b))
-             .groupBy(*keys, "_b").agg(F.max("_carry").alias("_carry")))
-    joined = within.join(carry, [*keys, "_b"], "left")
+    within = r_union.unionByName(l_union).withColumn("_within", F.max("_r").over(w_in))
+    # Latest match in any earlier bucket of the key, from one row per bucket
+    # aggregated out of the same shuffled rows.
+    buckets = within.groupBy(*keys, "_b").agg(F.max("_r").alias("_bm"))
+    w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.select(*keys, "_b", F.max("_bm").over(w_b).alias("_carry"))
+    joined = within.where(F.col("_kind") == 1).join(carry, [*keys, "_b"], "left")
     best = F.coalesce("_within", "_carry")
     picked = F.when(best.isNotNull(), F.struct(
         best["_t"].alias(right_ts), *[best[f"_v_{c}"].alias(c) for c in values]))

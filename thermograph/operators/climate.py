@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.functions.times import hour_of_day, recency_cutoff, to_timestamp_utc, utc_date
-from thermograph.operators.joins import salted_join
+from thermograph.operators.joins import with_key_stats
 from thermograph.operators.latest import latest_reading
 from thermograph.operators.ordered import next_greater_time
 
@@ -29,9 +29,7 @@ def city_hourly_profile(valid: DataFrame) -> DataFrame:
 def temperature_outliers(valid: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from
     their city's mean, with their z-score."""
-    stats = valid.groupBy("city").agg(F.avg("celsius").alias("_mean"),
-                                      F.stddev_pop("celsius").alias("_std"))
-    scored = salted_join(valid, stats, ["city"], "inner", salt_by=["id"])
+    scored = with_key_stats(valid, ["city"], "celsius", salt_by=["id"])
     z = (F.col("celsius") - F.col("_mean")) / F.col("_std")
     return (scored.where((F.col("_std") > 0)
                          & (F.abs(F.col("celsius") - F.col("_mean")) > F.lit(threshold) * F.col("_std")))

@@ -29,3 +29,28 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
         _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(buckets)).cast("int"))
     salted_dim = dim.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return salted_fact.join(salted_dim, [*on, _SALT], how).drop(_SALT)
+
+
+def with_key_stats(df: DataFrame, keys: Sequence[str], value: str, salt_by: Sequence[str],
+                   buckets: int = 16, prefix: str = "_") -> DataFrame:
+    """Add the mean and population standard deviation of ``value`` over each
+    key group to every row.
+
+    Rows are shuffled once by (key, salt). Partial sums per (key, salt) come
+    from that same shuffle, are folded into per-key totals (one row per key)
+    and joined back per salt, so the input is read once and a large group is
+    spread over ``buckets`` tasks.
+    """
+    keys = list(keys)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(buckets)).cast("int")
+    rows = df.withColumn(_SALT, salt).repartition(*[F.col(k) for k in keys], F.col(_SALT))
+    partial = rows.groupBy(*keys, _SALT).agg(
+        F.count(value).alias("_n"), F.sum(value).alias("_s"),
+        F.sum(F.col(value) * F.col(value)).alias("_ss"))
+    totals = partial.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"),
+                                        F.sum("_ss").alias("_ss"))
+    mean = F.col("_s") / F.col("_n")
+    var = F.greatest(F.col("_ss") / F.col("_n") - mean * mean, F.lit(0.0))
+    stats = totals.select(*keys, mean.alias(f"{prefix}mean"), F.sqrt(var).alias(f"{prefix}std"))
+    per_salt = stats.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return rows.join(per_salt, [*keys, _SALT], "left").drop(_SALT)

@@ -145,3 +145,14 @@ def test_unit_views_agree_with_parse(spark, data_dir):
             assert times[mid].measured_at is None
         if p.reject_reason is None:
             assert times[mid].measured_at == p.timestamp
+
+
+def test_record_path_reads_a_wrapper(spark):
+    # Made-up payload with the fields inside a wrapper element.
+    wrapped = ('<reading><payload><city>oslo</city><measured_at_ts>2024-01-29T18:00:00</measured_at_ts>'
+               '<temperature><value unit="celsius">1</value></temperature></payload></reading>')
+    df = spark.createDataFrame([(1, wrapped)], "msg_id BIGINT, raw_xml STRING")
+    plain = parse_readings(df).first()
+    nested = parse_readings(df, record_path=("payload",)).first()
+    assert plain.reject_reason == "missing_city"
+    assert nested.reject_reason is None and nested.city == "Oslo" and nested.fahrenheit == 33.8

@@ -64,9 +64,32 @@ REJECT_REASONS = (
 READING_TYPE = "STRUCT<city: STRING, timestamp: TIMESTAMP, celsius: DOUBLE, fahrenheit: DOUBLE>"
 
 
-def parse_xml_sql(raw: str) -> str:
-    """Decode the payload text ``raw`` into the struct of ``XML_SCHEMA``."""
-    return f"from_xml({raw}, '{XML_SCHEMA}', map('mode', 'PERMISSIVE'))"
+_FIELDS = (
+    ("city", "ARRAY<STRING>"),
+    ("measured_at_ts", "ARRAY<STRING>"),
+    ("temperature", "ARRAY<STRUCT<value: ARRAY<STRUCT<_VALUE: STRING, _unit: STRING>>>>"),
+)
+
+
+def xml_schema(record_path: tuple[str, ...] = ()) -> str:
+    """``XML_SCHEMA`` with the reading fields nested under the elements of
+    ``record_path`` (outermost first)."""
+    if not record_path:
+        return XML_SCHEMA
+    inner = ", ".join(f"{n}: {t}" for n, t in _FIELDS)
+    for element in reversed(record_path[1:]):
+        inner = f"{element}: STRUCT<{inner}>"
+    return f"{record_path[0]} STRUCT<{inner}>, _corrupt_record STRING"
+
+
+def parse_xml_sql(raw: str, record_path: tuple[str, ...] = ()) -> str:
+    """Decode the payload text ``raw`` into the struct of ``xml_schema``."""
+    return f"from_xml({raw}, '{xml_schema(record_path)}', map('mode', 'PERMISSIVE'))"
+
+
+def fields_ref(x: str, record_path: tuple[str, ...] = ()) -> str:
+    """SQL reference of the struct holding the reading fields."""
+    return ".".join([x, *record_path])
 
 
 def _unit_ok(v: str) -> str:

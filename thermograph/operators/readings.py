@@ -42,20 +42,25 @@ def payload_id(payload: Column | str = "raw_xml") -> Column:
     return F.md5(c)
 
 
-def decode_fields(df: DataFrame, payload_col: str = "raw_xml") -> DataFrame:
+def decode_fields(df: DataFrame, payload_col: str = "raw_xml",
+                  record_path: tuple[str, ...] = ()) -> DataFrame:
     """Add the intermediate decoding fields of each payload.
 
+    The reading fields are the children of the root element, or of the
+    element reached through ``record_path`` (element names below the root).
     The XML is parsed once per row. The parse sits behind a generator so
     that later filters on its fields cannot be pushed below it and copy it.
     """
-    parsed = df.select("*", F.explode(F.array(F.expr(D.parse_xml_sql(payload_col)))).alias(_X))
+    parsed = df.select(
+        "*", F.explode(F.array(F.expr(D.parse_xml_sql(payload_col, record_path)))).alias(_X))
+    fields = D.fields_ref(_X, record_path)
     step = parsed.select(
         "*",
         F.expr(D.malformed_sql(_X, payload_col)).alias(_MALFORMED),
-        F.expr(D.values_sql(_X)).alias(_VALUES),
-        F.expr(D.last_text_sql(_X, "city")).alias(_CITY_TEXT),
-        F.expr(D.last_text_sql(_X, "measured_at_ts")).alias(_TS_TEXT),
-        F.expr(D.has_field_sql(_X, "measured_at_ts")).alias(_HAS_TS),
+        F.expr(D.values_sql(fields)).alias(_VALUES),
+        F.expr(D.last_text_sql(fields, "city")).alias(_CITY_TEXT),
+        F.expr(D.last_text_sql(fields, "measured_at_ts")).alias(_TS_TEXT),
+        F.expr(D.has_field_sql(fields, "measured_at_ts")).alias(_HAS_TS),
     )
     step = step.select(
         "*",
@@ -91,11 +96,13 @@ def _reading_columns(valid: Column) -> list[Column]:
     ]
 
 
-def parse_readings(df: DataFrame, payload_col: str = "raw_xml") -> DataFrame:
+def parse_readings(df: DataFrame, payload_col: str = "raw_xml",
+                   record_path: tuple[str, ...] = ()) -> DataFrame:
     """Keep every row and add ``city``, ``timestamp``, ``celsius``,
     ``fahrenheit`` and ``reject_reason``. Rejects keep their row with NULL
-    reading fields."""
-    decoded = decode_fields(df, payload_col)
+    reading fields. ``record_path`` names wrapper elements that hold the
+    fields (none by default: the root's own children)."""
+    decoded = decode_fields(df, payload_col, record_path)
     valid = F.col(_REASON).isNull()
     out = decoded.select("*", *_reading_columns(valid), F.col(_REASON).alias("reject_reason"))
     return _drop_decode(out)

@@ -112,3 +112,20 @@ def test_report_monitor_and_dedup_equal_batch(spark, data_dir, scratch_dir):
     msgs = decode_messages(read_table(spark, folder, "station_messages")).where(F.col("raw_xml").isNotNull())
     want = (msgs.groupBy(F.md5("raw_xml").alias("id")).agg(F.min("msg_id").alias("msg_id")))
     assert rows_of(firsts.read().select("id", "msg_id")) == rows_of(want)
+
+
+def test_sql_function_on_a_stream(spark, data_dir, scratch_dir):
+    from thermograph.functions.decoder import register_parse_reading
+    folder = f"{data_dir}/sf0.001"
+    landing = f"{scratch_dir}/landing"
+    land_message_chunks(spark, folder, landing, 2)
+    register_parse_reading(spark)
+    decoded = decode_messages(message_stream(spark, landing))
+    q = (decoded.selectExpr("msg_id", "parse_reading(raw_xml) AS reading").writeStream
+         .format("parquet").option("path", f"{scratch_dir}/out")
+         .option("checkpointLocation", f"{scratch_dir}/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    want = jobs.parse_readings(spark, folder)
+    assert got.count() == want.count()
+    assert got.where(F.col("reading").isNull()).count() == want.where(F.col("reject_reason").isNotNull()).count()

@@ -47,6 +47,19 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.valid_readings(parsed(spark, tables_dir))
 
 
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared checkpoint folder and read
+    it back: for inputs that feed several branches of one job, so the
+    expensive decode upstream runs once, and the optimizer sees real sizes."""
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def valid_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return written(spark, valid(spark, tables_dir), "valid-readings")
+
+
 def populations_ingested(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_population_files(read_table(spark, tables_dir, POPULATION_FILES))
 
@@ -167,7 +180,7 @@ def city_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return climate.temperature_outliers(valid(spark, tables_dir))
+    return climate.temperature_outliers(valid_written(spark, tables_dir))
 
 
 def daily_hottest_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -206,11 +219,11 @@ def temperature_forecast(spark: SparkSession, tables_dir: str,
 
 
 def city_climate_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
-    return models.city_climate_clusters(valid(spark, tables_dir), k)
+    return models.city_climate_clusters(valid_written(spark, tables_dir), k)
 
 
 def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.reading_anomaly_scores(valid(spark, tables_dir))
+    return models.reading_anomaly_scores(valid_written(spark, tables_dir))
 
 
 # Populations ----------------------------------------------------------------
@@ -272,7 +285,7 @@ def country_report_summary(spark: SparkSession, tables_dir: str,
 
 
 def population_as_of_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return population.population_as_of_reading(valid(spark, tables_dir),
+    return population.population_as_of_reading(valid_written(spark, tables_dir),
                                                populations_ingested(spark, tables_dir))
 
 
@@ -310,10 +323,12 @@ def history_merge(spark: SparkSession, tables_dir: str, target: str | None = Non
 
 def all_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payload ever received (stored history and messages), parsed
-    afresh, one history row per distinct text."""
+    afresh, one history row per distinct text, written once because the
+    rebuild reads it in several branches."""
     stored_payloads = spread_for_cpu(stored_history(spark, tables_dir)).select("raw_xml")
     arrived = decoded(spark, tables_dir).select("raw_xml")
-    return history.to_history_rows(readings.parse_readings(stored_payloads.unionByName(arrived)))
+    rows = history.to_history_rows(readings.parse_readings(stored_payloads.unionByName(arrived)))
+    return written(spark, rows, "payload-rows")
 
 
 def history_rebuild(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -324,21 +339,17 @@ def history_rebuild(spark: SparkSession, tables_dir: str, target: str | None = N
     return spark.read.parquet(target).select(*history.HISTORY_COLUMNS)
 
 
-def rebuilt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.rebuild_history(all_payload_rows(spark, tables_dir))
-
-
 def history_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.consistency_problems(stored_history(spark, tables_dir))
 
 
 def history_point_in_time(spark: SparkSession, tables_dir: str,
                           at: Moment = defaults.POINT_IN_TIME) -> DataFrame:
-    return history.point_in_time(rebuilt_history(spark, tables_dir), at)
+    return history.point_in_time(history_rebuild(spark, tables_dir), at)
 
 
 def interval_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.interval_durations(rebuilt_history(spark, tables_dir))
+    return history.interval_durations(history_rebuild(spark, tables_dir))
 
 
 def current_temperature_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,3 +143,58 @@ def test_forecast_beats_previous_day(spark, folder, valid):
         model_err.append(abs(p - y))
         base_err.append(abs(base - y))
     assert sum(model_err) / len(model_err) <= 0.9 * (sum(base_err) / len(base_err))
+
+
+def test_late_interval_splits(spark, folder, parsed):
+    stored = pd.read_parquet(f"{folder}/reading_history.parquet")
+    rows = BR.history_rows(parsed)
+    new = rows[~rows.id.isin(set(stored.id)) & rows.city.notna()]
+    old = stored[stored.city.notna()]
+    want = {}
+    for city, g in new.groupby("city"):
+        times = [BR.ns(t) for t in old[old.city == city].timestamp if BR.ns(t) is not None]
+        top = max(times) if times else None
+        splits = sum(1 for t in g.timestamp if top is not None and BR.ns(t) < top)
+        ties = sum(1 for t in g.timestamp if BR.ns(t) in set(times))
+        want[city] = (len(g), splits, ties)
+    got = {r.city: (r.new_rows, r.splits, r.ties_with_stored)
+           for r in jobs.late_interval_splits(spark, folder).collect()}
+    assert got == want
+
+
+def test_arrival_profile_and_reject_rate(spark, folder, parsed):
+    v = parsed[parsed.reject_reason.isna()].copy()
+    late = [(BR.ns(b) - BR.ns(t)) / 1e9 for b, t in zip(v.broker_ts, v.timestamp)]
+    v["late"] = late
+    got = {r.city: r for r in jobs.arrival_lateness_profile(spark, folder).collect()}
+    for city, g in v.groupby("city"):
+        r = got[city]
+        assert (r.messages, r.late_hour, r.late_day, r.early) == (
+            len(g), int((g.late > 3600).sum()), int((g.late > 86400).sum()), int((g.late < 0).sum()))
+        assert r.max_lateness_seconds == pytest.approx(g.late.max(), abs=1e-3)
+    hours = parsed.assign(h=pd.to_datetime(parsed.broker_ts, utc=True).dt.floor("h"))
+    got = {BR.ns(r.hour_start): (r.messages, r.rejected) for r in jobs.hourly_reject_rate(spark, folder).collect()}
+    want = {BR.ns(h): (len(g), int(g.reject_reason.notna().sum())) for h, g in hours.groupby("h")}
+    assert got == want
+
+
+def test_silent_cities_and_country_summaries(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    as_of = "2024-04-01 00:00:00"
+    valid = BR.valid(BR.parsed(BR.messages(f"{folder}/station_messages.parquet")))
+    last = valid.groupby("city").timestamp.max()
+    cut = BR.cutoff(as_of)
+    want = {c: int((pd.Timestamp(as_of, tz="UTC") - t).total_seconds() // 86400)
+            for c, t in last.items() if t <= cut}
+    got = {r.city: r.silent_days for r in jobs.silent_cities(spark, folder, as_of=as_of).collect()}
+    assert got == want
+    report = jobs.live_report(spark, folder, as_of=as_of).toPandas()
+    known = report[report.country.notna()]
+    summary = {r.country: r for r in jobs.country_report_summary(spark, folder, as_of=as_of).collect()}
+    assert set(summary) == set(known.country)
+    for country, g in known.groupby("country"):
+        r = summary[country]
+        assert r.cities == len(g) and r.max_celsius == g.celsius.max() and r.min_celsius == g.celsius.min()
+        assert r.avg_celsius == pytest.approx(g.celsius.mean())
+        total = g.population.dropna()
+        assert (r.total_population is None) if total.empty else r.total_population == pytest.approx(total.sum())

@@ -2,7 +2,7 @@
 table and its relational mirror."""
 
 from thermograph.sources.messages import (
-    MESSAGE_SCHEMA, decode_messages, read_message_files, read_messages_kafka,
+    MESSAGE_SCHEMA, decode_messages, read_message_files, read_messages, read_messages_kafka,
 )
 from thermograph.sources.populations import (
     LANDED_FILE_SCHEMA, parse_population_files, read_landed_files, write_quarantine,
@@ -14,6 +14,6 @@ from thermograph.sources.tables import (
 __all__ = [
     "HISTORY_COLUMNS", "LANDED_FILE_SCHEMA", "MESSAGES", "MESSAGE_SCHEMA",
     "POPULATION_FILES", "READING_HISTORY", "decode_messages", "parse_population_files",
-    "read_landed_files", "read_message_files", "read_messages_kafka", "read_table",
+    "read_landed_files", "read_message_files", "read_messages", "read_messages_kafka", "read_table",
     "write_quarantine",
 ]

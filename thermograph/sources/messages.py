@@ -70,3 +70,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "msg_id", "kafka_partition", "kafka_offset", "broker_ts",
         F.expr("make_valid_utf8(CAST(value AS STRING))").alias("raw_xml"),
     )
+
+
+def read_messages(spark: SparkSession, format: str = "kafka", streaming: bool = True,
+                  **options: str) -> DataFrame:
+    """Topic records from any source, with the record columns.
+
+    ``format="kafka"`` subscribes to the topic (``bootstrap_servers`` and
+    optionally ``topic`` among ``options``); any other format reads landed
+    record files from ``options["path"]`` with the fixed record schema.
+    """
+    if format == "kafka":
+        servers = options.pop("bootstrap_servers")
+        topic = options.pop("topic", TOPIC)
+        return read_messages_kafka(spark, servers, topic, **options)
+    path = options.pop("path")
+    reader = (spark.readStream if streaming else spark.read).schema(MESSAGE_SCHEMA).format(format)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load(path)

@@ -129,3 +129,35 @@ def test_sql_function_on_a_stream(spark, data_dir, scratch_dir):
     want = jobs.parse_readings(spark, folder)
     assert got.count() == want.count()
     assert got.where(F.col("reading").isNull()).count() == want.where(F.col("reject_reason").isNotNull()).count()
+
+
+class FailingOnce(HistoryStore):
+    """A store whose second write dies part way, as a lost driver would."""
+
+    def __init__(self, *args, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.writes = 0
+
+    def _write(self, rows):
+        self.writes += 1
+        if self.writes == 3:
+            raise RuntimeError("made-up failure in the middle of a micro-batch")
+        super()._write(rows)
+
+
+def test_archive_redoes_an_interrupted_batch(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.001"
+    landing = f"{scratch_dir}/landing"
+    land_message_chunks(spark, folder, landing, 3)
+    root, ckpt = f"{scratch_dir}/history", f"{scratch_dir}/ckpt"
+    failing = FailingOnce(spark, root, buckets=4).create(jobs.stored_history(spark, folder))
+    q = start_archive(message_stream(spark, landing), failing, ckpt, {"availableNow": True})
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+    store = HistoryStore(spark, root, buckets=4)
+    q = start_archive(message_stream(spark, landing), store, ckpt, {"availableNow": True})
+    q.awaitTermination()
+    assert rows_of(store.read()) == rows_of(jobs.history_merge(spark, folder, buckets=4))

@@ -4,6 +4,8 @@ checkpoint, and stream results equal to the batch jobs."""
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from thermograph.operators.history import to_history_rows
@@ -161,3 +163,27 @@ def test_archive_redoes_an_interrupted_batch(spark, data_dir, scratch_dir):
     q = start_archive(message_stream(spark, landing), store, ckpt, {"availableNow": True})
     q.awaitTermination()
     assert rows_of(store.read()) == rows_of(jobs.history_merge(spark, folder, buckets=4))
+
+
+def test_application_stops_everything_when_one_query_fails(spark, data_dir, scratch_dir):
+    from thermograph.streaming.application import Checkpoints, StationApplication
+    folder = f"{data_dir}/sf0.001"
+    landing = f"{scratch_dir}/landing"
+    land_message_chunks(spark, folder, landing, 2)
+    geo = f"{scratch_dir}/geo"
+    land_json(geo, "01.json", {"city": "Oslo", "country": "Norway", "population_M": 0.7,
+                               "updated_at_ts": "2024-03-01T18:00:00"})
+
+    class Broken(HistoryStore):
+        def _write(self, rows):
+            raise RuntimeError("made-up storage failure")
+
+    app = StationApplication(
+        spark, message_stream(spark, landing), message_stream(spark, landing), read_landed_files(spark, geo),
+        f"{scratch_dir}/pops", f"{scratch_dir}/report", Broken(spark, f"{scratch_dir}/history", buckets=2),
+        Checkpoints(f"{scratch_dir}/c1", f"{scratch_dir}/c2", f"{scratch_dir}/c3"),
+        as_of="2024-04-01 00:00:00", archive_trigger={"processingTime": "1 second"})
+    app.start()
+    with pytest.raises(Exception):
+        app.run()
+    assert all(not q.isActive for q in app.queries)

@@ -74,6 +74,8 @@ class StationApplication:
     def run(self) -> None:
         """Block until any query ends, then stop the others; re-raise its
         failure, if any."""
+        # Forget queries of this session that ended before this application.
+        self.spark.streams.resetTerminated()
         try:
             self.spark.streams.awaitAnyTermination()
         finally:

@@ -198,3 +198,13 @@ def test_silent_cities_and_country_summaries(spark, data_dir):
         assert r.avg_celsius == pytest.approx(g.celsius.mean())
         total = g.population.dropna()
         assert (r.total_population is None) if total.empty else r.total_population == pytest.approx(total.sum())
+
+
+def test_station_feed_health(spark, folder, parsed):
+    m = pd.read_parquet(f"{folder}/station_messages.parquet")[["msg_id", "msg_key"]]
+    p = parsed.merge(m, on="msg_id")
+    p = p[p.msg_key.notna()].assign(station=lambda d: [bytes(k).decode("utf-8") for k in d.msg_key])
+    want = {s: (len(g), int(g.reject_reason.notna().sum()), g.city.dropna().nunique())
+            for s, g in p.groupby("station")}
+    got = {r.station: (r.messages, r.rejected, r.cities) for r in jobs.station_feed_health(spark, folder).collect()}
+    assert got == want

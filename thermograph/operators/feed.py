@@ -98,3 +98,18 @@ FROM d LEFT JOIN (SELECT DISTINCT id FROM reading_history) h ON h.id = d.id
 GROUP BY d.id
 HAVING count(*) >= 2
 """
+
+
+def station_feed_health(parsed: DataFrame) -> DataFrame:
+    """Per station (the record key, as text), over every arrival: messages,
+    rejected messages and their share, distinct cities among valid ones,
+    and the last arrival. Records without a key are left out. A station with
+    a high reject share or many cities points at a broken sensor or a
+    misconfigured publisher."""
+    keyed = parsed.where(F.col("msg_key").isNotNull()).withColumn(
+        "station", F.expr("make_valid_utf8(CAST(msg_key AS STRING))"))
+    return (keyed.groupBy("station")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count("reject_reason").alias("rejected"),
+                 F.count_distinct("city").alias("cities"), F.max("broker_ts").alias("last_arrival"))
+            .select("station", "messages", "rejected",
+                    (F.col("rejected") / F.col("messages")).alias("reject_rate"), "cities", "last_arrival"))

@@ -34,6 +34,13 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MESSAGES)
 
 
+def keyed_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded messages that keep their record key."""
+    msgs = spread_for_cpu(messages(spark, tables_dir))
+    return readings.parse_readings(msgs.select(
+        "msg_id", "broker_ts", "msg_key", F.expr("make_valid_utf8(CAST(value AS STRING))").alias("raw_xml")))
+
+
 def decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads as text, spread over all cores for decoding."""
     return decode_messages(spread_for_cpu(messages(spark, tables_dir)))
@@ -165,6 +172,11 @@ def partition_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.partition_offset_audit(messages(spark, tables_dir))
 
 
+def station_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station key: messages, rejects, reject share, cities, last arrival."""
+    return feed.station_feed_health(keyed_parsed(spark, tables_dir))
+
+
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.duplicate_payloads(decoded(spark, tables_dir), stored_history(spark, tables_dir))
 

@@ -128,3 +128,13 @@ def test_consistency_check(spark, folder):
             expected.add((city, "start_mismatch", mism))
     got = {(r.city, r.problem, r.rows) for r in jobs.history_consistency_check(spark, folder).collect()}
     assert got == expected
+
+
+def test_day_grain_store_gives_the_same_table(spark, folder, scratch_dir):
+    msgs = decode_messages(read_table(spark, folder, "station_messages"))
+    store = HistoryStore(spark, f"{scratch_dir}/daily", buckets=4, grain="day").create(
+        jobs.stored_history(spark, folder))
+    for i, k in enumerate((1, 0)):
+        store.merge(to_history_rows(parse_readings(msgs.where(F.pmod("msg_id", F.lit(2)) == k))), i)
+    whole = jobs.history_merge(spark, folder, buckets=4)
+    assert BR.frames_equal(as_frame(store.read()), as_frame(whole), ["id"]) == []

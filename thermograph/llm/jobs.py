@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermograph.llm.near_duplicates import near_duplicate_groups
 from thermograph.llm.toxicity import fit_toxicity
 from thermograph.sources.tables import read_table
 
@@ -29,3 +30,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (docs.select("doc_id", F.coalesce(_fold() == 1, F.lit(False)).alias("held_out"),
                         model.scorer(docs)("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is
+    the one that stays."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))

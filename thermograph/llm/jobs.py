@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermograph.llm.bpe import decoder, encoder, read_spec
+from thermograph.llm.mixing import mix_sources
 from thermograph.llm.near_duplicates import near_duplicate_groups
+from thermograph.llm.secrets import secret_spans, span_text
 from thermograph.llm.toxicity import fit_toxicity
 from thermograph.sources.tables import read_table
 
@@ -36,3 +39,30 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is
     the one that stays."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with checksums of its token ids and of the
+    text that they decode to."""
+    docs, spec = read_table(spark, tables_dir, "documents"), read_spec()
+    ids = docs.select("doc_id", encoder(docs, spec)("text").alias("ids"))
+    return ids.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(decoder(docs, spec)("ids").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes from every document, and its source's target."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of credentials in every document. ``base_sha256`` covers
+    the known formats only, ``spans`` has random strings too."""
+    found = read_table(spark, tables_dir, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(span_text(F.filter("found", lambda s: s["kind"] < 3)).cast("binary"), 256).alias("base_sha256"),
+        span_text(F.col("found")).alias("spans"))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from thermograph.llm.bpe import decoder, encoder, read_spec
 from thermograph.llm.mixing import mix_sources
 from thermograph.llm.near_duplicates import near_duplicate_groups
+from thermograph.llm.quality import judge, measure
 from thermograph.llm.secrets import secret_spans, span_text
+from thermograph.llm.token_counts import count_tokens
 from thermograph.llm.toxicity import fit_toxicity
 from thermograph.sources.tables import read_table
 
@@ -66,3 +68,21 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(span_text(F.filter("found", lambda s: s["kind"] < 3)).cast("binary"), 256).alias("base_sha256"),
         span_text(F.col("found")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of every document, the fixed base rule, and the verdict of
+    the rules that labelled documents calibrate for each language."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    measured = measure(docs).drop("text").withColumn("base_failed", base_failed).checkpoint()
+    judged = judge(measured, read_table(spark, tables_dir, "labels"), "lang", within=~F.col("base_failed"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", (~F.col("base_failed") & F.col("passes")).alias("kept"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context
+    of 2,048 tokens."""
+    counts = count_tokens(read_table(spark, tables_dir, "documents"), read_spec())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)

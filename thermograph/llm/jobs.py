@@ -17,6 +17,7 @@ from thermograph.llm.mixing import mix_sources
 from thermograph.llm.near_duplicates import near_duplicate_groups
 from thermograph.llm.quality import judge, measure
 from thermograph.llm.secrets import secret_spans, span_text
+from thermograph.llm.substrings import remove_repeats
 from thermograph.llm.token_counts import count_tokens
 from thermograph.llm.toxicity import fit_toxicity
 from thermograph.sources.tables import read_table
@@ -86,3 +87,10 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     of 2,048 tokens."""
     counts = count_tokens(read_table(spark, tables_dir, "documents"), read_spec())
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document an earlier document has in a run of 13
+    words, with a checksum of the words that stay."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -182,8 +182,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75) -> DataFrame
 def _rare_partners(half_keys: DataFrame, groups: DataFrame, buckets, sets: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different groups that meet in a bucket's rest and could still link.
 
-    In each bucket with several groups, members outside the largest one are asked
-    about; partners are all nodes of such buckets that share a rare shingle.
+    In each bucket with several groups, the nodes outside the largest one ask for
+    partners: a node is compared with the members of a group if it shares a rare
+    shingle with one of them that leaves room for a link.
     """
     size = groups.groupBy("root").agg(F.count("*").alias("members"))
     placed = (half_keys.join(groups, "node", "left").join(size, "root", "left")
@@ -196,17 +197,28 @@ def _rare_partners(half_keys: DataFrame, groups: DataFrame, buckets, sets: DataF
     open_nodes = (rows.join(mixed, "key").groupBy("node", "root")
                   .agg(F.max(F.col("root") != F.col("main")).alias("asks")).checkpoint())
 
-    least = F.ceil(F.col("size") * round(100 * threshold) / 100)  # shared shingles that a link needs
+    percent = round(100 * threshold)
     every = (sets.join(open_nodes.select("node"), "node", "left_semi")
              .select("node", (F.length("shingles") / 8).cast("long").alias("size"), "shingles")
              .mapInArrow(_explode, "node long, size long, shingle long"))
     common = every.groupBy("shingle").agg(F.count("*").alias("nodes")).filter("nodes > 1")
-    order = Window.partitionBy("node").orderBy("nodes", "shingle")
     whole = Window.partitionBy("node")
-    prefix = (every.join(common, "shingle")
-              .withColumn("place", F.row_number().over(order)).withColumn("not_alone", F.count("*").over(whole))
-              .filter(F.col("size") - F.col("not_alone") + F.col("place") <= F.col("size") - least + 1)
-              .select("node", "shingle").join(open_nodes, "node").checkpoint())
-    asking = prefix.filter("asks").select("shingle", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    return (asking.join(prefix.select("shingle", F.col("node").alias("b"), "root"), "shingle")
-            .filter("root <> root_a").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    rare = (every.join(common, "shingle")
+            .withColumn("place", F.col("size") - F.count("*").over(whole)
+                        + F.row_number().over(whole.orderBy("nodes", "shingle")))
+            .filter(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
+            .select("node", "size", "shingle", "place").join(open_nodes, "node").checkpoint())
+
+    # What follows the first shared shingle must still suffice for a link. Members
+    # of a group that are alike in this respect are looked up as one.
+    asking = rare.filter("asks").select("shingle", "node", F.col("size").alias("own"), F.col("place").alias("at"), "root")
+    asked = (rare.groupBy("shingle", F.col("root").alias("other"), "size").agg(F.min("place").alias("place")))
+    enough = ((100 + percent) * (F.least(F.col("own") - F.col("at"), F.col("size") - F.col("place")) + 1)
+              >= percent * (F.col("own") + F.col("size")))
+    hopes = asking.join(asked, "shingle").filter((F.col("root") != F.col("other")) & enough).select(
+        "node", "own", "other").distinct()
+    members = open_nodes.join(half_keys.select("node", "n_shingles"), "node").select(
+        F.col("root").alias("other"), F.col("node").alias("member"), "n_shingles")
+    alike = 100 * F.least("own", "n_shingles") >= percent * F.greatest("own", "n_shingles")
+    return (hopes.join(members, "other").filter(alike)
+            .select(F.greatest("node", "member").alias("a"), F.least("node", "member").alias("b")).distinct())

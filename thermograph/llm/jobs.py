@@ -16,6 +16,7 @@ from thermograph.llm.bpe import decoder, encoder, read_spec
 from thermograph.llm.mixing import mix_sources
 from thermograph.llm.near_duplicates import near_duplicate_groups
 from thermograph.llm.quality import judge, measure
+from thermograph.llm.repeats import repeated_passages
 from thermograph.llm.secrets import secret_spans, span_text
 from thermograph.llm.substrings import remove_repeats
 from thermograph.llm.token_counts import count_tokens
@@ -94,3 +95,8 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     words, with a checksum of the words that stay."""
     left = remove_repeats(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"))

@@ -21,6 +21,7 @@ from thermograph.llm.secrets import secret_spans, span_text
 from thermograph.llm.substrings import remove_repeats
 from thermograph.llm.token_counts import count_tokens
 from thermograph.llm.toxicity import fit_toxicity
+from thermograph.llm.vector_index import nearest_neighbours
 from thermograph.sources.tables import read_table
 
 
@@ -100,3 +101,8 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with another."""
     return repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by id."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)

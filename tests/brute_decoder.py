@@ -16,6 +16,10 @@ class _Tree:
         self.stack = []
         self.root = None
         self.closed = False
+        self.has_dtd = False
+
+    def doctype(self, *_):
+        self.has_dtd = self.has_dtd or not self.closed
 
     def start(self, tag, attrs):
         node = {"tag": tag, "attrs": attrs, "text": [], "children": []}
@@ -36,10 +40,11 @@ class _Tree:
 
 
 def parse_xml(raw: str):
-    """Root element as nested dicts, or None when not well-formed. Content
-    after the root element is ignored."""
+    """Root element as nested dicts, or None when not well-formed or with a
+    document type declaration. Content after the root element is ignored."""
     tree = _Tree()
     p = xml.parsers.expat.ParserCreate()
+    p.StartDoctypeDeclHandler = tree.doctype
     p.StartElementHandler = tree.start
     p.EndElementHandler = tree.end
     p.CharacterDataHandler = tree.chars
@@ -48,7 +53,7 @@ def parse_xml(raw: str):
     except xml.parsers.expat.ExpatError:
         if not tree.closed:
             return None
-    return tree.root if tree.closed else None
+    return tree.root if tree.closed and not tree.has_dtd else None
 
 
 def half_away(x: float, scale: int = 2) -> float:
@@ -75,7 +80,7 @@ def parse_time(text: str):
 def decode(raw):
     """(city, timestamp, celsius, fahrenheit, reject_reason)."""
     reject = lambda r: (None, None, None, None, r)
-    if raw is None or raw == "" or "<!DOCTYPE" in raw:
+    if raw is None or raw == "":
         return reject("malformed_xml")
     root = parse_xml(raw)
     if root is None:

@@ -56,6 +56,14 @@ CASES = [
     ('<!DOCTYPE reading [<!ENTITY town "Oslo">]>' + BASE.format(t=C.format("5")).replace("NEW york", "&town;"),
      (None, None, None, "malformed_xml")),
     (BASE.format(t=C.format("5")) + "<!-- end -->x", ("New York", 5.0, 41.0, None)),
+    (BASE.format(t=C.format("2<!-- c -->1.5")), ("New York", 21.5, 70.7, None)),
+    (BASE.format(t=C.format("2<!-- a -- b -->1.5")), (None, None, None, "malformed_xml")),
+    ("<!-- <!DOCTYPE x> -->" + BASE.format(t=C.format("5")), ("New York", 5.0, 41.0, None)),
+    (BASE.format(t=C.format("5")) + "<!DOCTYPE x>", ("New York", 5.0, 41.0, None)),
+    (BASE.format(t=C.format("5")).replace("city>", "City>"), (None, None, None, "missing_city")),
+    (BASE.format(t=C.format("5")).replace("</city>", "</city><CITY>Rome</CITY>"), ("New York", 5.0, 41.0, None)),
+    (BASE.format(t='<VALUE unit="celsius">5</VALUE>'), (None, None, None, "missing_temperature")),
+    (BASE.format(t='<value Unit="celsius">5</value>'), (None, None, None, "bad_unit")),
     (BASE.format(t=C.format("5")).replace("NEW york", "  new   YORK "), ("New York", 5.0, 41.0, None)),
     (BASE.format(t=C.format("5")).replace("NEW york", "a&amp;b"), ("A&b", 5.0, 41.0, None)),
     (BASE.format(t=C.format("5")).replace("NEW york", "saint-DENIS o'NEIL øSTER"),

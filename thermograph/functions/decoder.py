@@ -82,9 +82,28 @@ def xml_schema(record_path: tuple[str, ...] = ()) -> str:
     return f"{record_path[0]} STRUCT<{inner}>, _corrupt_record STRING"
 
 
+# A document type declaration before the root element.
+_DTD = r"(?s)^\\s*(?:(?:<\\?.*?\\?>|<!--.*?-->)\\s*)*<!DOCTYPE"
+# A well-formed comment, or a CDATA section, which is kept.
+_COMMENT = r"(?s)(<!\\[CDATA\\[.*?\\]\\]>)|<!--(?:[^-]++|-(?!-))*+-->"
+_NAMES = "city|measured_at_ts|temperature|value"
+_OTHER_CASE = rf"(</?)(?!(?:{_NAMES})[\\s/>])((?i:{_NAMES})[\\s/>])"
+_OTHER_UNIT = r"(<[^<>]*\\s)(?!unit\\s*=)((?i:unit)\\s*=)"
+
+
+def exact_xml_sql(raw: str) -> str:
+    """The payload as ``from_xml`` must see it to read it exactly.
+
+    Its parser ends a text at a comment and matches names in any case: comments
+    are taken out, and names that differ from a known one only in case get a prefix.
+    """
+    bare = f"CASE WHEN instr({raw}, '<!--') > 0 THEN regexp_replace({raw}, '{_COMMENT}', '$1') ELSE {raw} END"
+    return f"regexp_replace(regexp_replace({bare}, '{_OTHER_CASE}', '$1x-$2'), '{_OTHER_UNIT}', '$1x-$2')"
+
+
 def parse_xml_sql(raw: str, record_path: tuple[str, ...] = ()) -> str:
     """Decode the payload text ``raw`` into the struct of ``xml_schema``."""
-    return f"from_xml({raw}, '{xml_schema(record_path)}', map('mode', 'PERMISSIVE'))"
+    return f"from_xml({exact_xml_sql(raw)}, '{xml_schema(record_path)}', map('mode', 'PERMISSIVE'))"
 
 
 def fields_ref(x: str, record_path: tuple[str, ...] = ()) -> str:
@@ -102,7 +121,7 @@ def _is_number(text: str) -> str:
 
 def malformed_sql(x: str, raw: str) -> str:
     return (f"({raw} IS NULL OR {x} IS NULL OR {x}._corrupt_record IS NOT NULL "
-            f"OR instr({raw}, '<!DOCTYPE') > 0)")
+            f"OR (instr({raw}, '<!DOCTYPE') > 0 AND {raw} RLIKE '{_DTD}'))")
 
 
 def values_sql(x: str) -> str:
@@ -170,9 +189,8 @@ def city_out_sql(city_text: str) -> str:
 
 def parse_reading_sql(raw: str) -> str:
     """One expression from payload text to the reading struct, or NULL for a
-    reject. It repeats the parse in several places; Spark's common
-    subexpression elimination evaluates it once per row."""
-    x = parse_xml_sql(raw)
+    reject. The document is parsed once and bound to a name."""
+    x = "doc"
     vals = values_sql(x)
     c = unit_value_sql(vals, "celsius")
     f = unit_value_sql(vals, "fahrenheit")
@@ -183,9 +201,10 @@ def parse_reading_sql(raw: str) -> str:
         malformed=malformed_sql(x, raw), bad_unit=bad_unit_sql(vals),
         bad_number=bad_number_sql(vals), has_ts=has_field_sql(x, "measured_at_ts"),
         ts=ts, city_text=city_text, n_values=f"size({vals})", c=c, f=f)
-    return (f"CASE WHEN ({reason}) IS NULL THEN named_struct("
-            f"'city', {city_out_sql(city_text)}, 'timestamp', {ts}, "
-            f"'celsius', {celsius_out_sql(c, f)}, 'fahrenheit', {fahrenheit_out_sql(c, f)}) END")
+    reading = (f"CASE WHEN ({reason}) IS NULL THEN named_struct("
+               f"'city', {city_out_sql(city_text)}, 'timestamp', {ts}, "
+               f"'celsius', {celsius_out_sql(c, f)}, 'fahrenheit', {fahrenheit_out_sql(c, f)}) END")
+    return f"transform(array({parse_xml_sql(raw)}), {x} -> {reading})[0]"
 
 
 def register_parse_reading(spark, name: str = "parse_reading") -> None:

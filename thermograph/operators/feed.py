@@ -55,17 +55,19 @@ def partition_offset_audit(messages: DataFrame) -> DataFrame:
         "null_values", "first_arrival", "last_arrival")
 
 
-def duplicate_payloads(decoded: DataFrame, stored_history: DataFrame) -> DataFrame:
-    """Payloads delivered two or more times: deliveries, first message,
-    first and last arrival, and whether the history already holds them."""
-    groups = (decoded.where(F.col("raw_xml").isNotNull())
-              .groupBy(F.md5("raw_xml").alias("id"))
+def duplicate_payloads(messages: DataFrame, stored_history: DataFrame) -> DataFrame:
+    """Payloads delivered two or more times, byte for byte: deliveries, first
+    message, first and last arrival, and whether the history already holds them."""
+    groups = (messages.where(F.col("value").isNotNull())
+              .groupBy("value")
               .agg(F.count(F.lit(1)).alias("deliveries"), F.min("msg_id").alias("first_msg_id"),
                    F.min("broker_ts").alias("first_arrival"), F.max("broker_ts").alias("last_arrival"))
-              .where(F.col("deliveries") >= 2))
+              .where(F.col("deliveries") >= 2)
+              .withColumn("id", F.expr("md5(make_valid_utf8(CAST(value AS STRING)))")).drop("value"))
     archived = stored_history.select("id").distinct().withColumn("archived", F.lit(True))
-    return (groups.join(archived, "id", "left")
-            .withColumn("archived", F.coalesce("archived", F.lit(False))))
+    return groups.join(archived, "id", "left").select(
+        "id", "deliveries", "first_msg_id", "first_arrival", "last_arrival",
+        F.coalesce("archived", F.lit(False)).alias("archived"))
 
 
 # The partition audit stated in DuckDB SQL over the ``station_messages`` table.

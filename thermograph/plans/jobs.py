@@ -178,7 +178,7 @@ def station_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.duplicate_payloads(decoded(spark, tables_dir), stored_history(spark, tables_dir))
+    return feed.duplicate_payloads(read_table(spark, tables_dir, MESSAGES), stored_history(spark, tables_dir))
 
 
 # Climate --------------------------------------------------------------------

@@ -42,12 +42,12 @@ def read_landed_files(spark: SparkSession, path: str, streaming: bool = True,
 
 
 def _json_type(doc: str, field: str) -> str:
-    return f"schema_of_variant(try_variant_get({doc}, '$.{field}', 'variant'))"
+    return f"schema_of_variant(try_variant_get({doc}, '$[0].{field}', 'variant'))"
 
 
 def _json_string(doc: str, field: str) -> str:
     return (f"CASE WHEN {_json_type(doc, field)} = 'STRING' "
-            f"THEN try_variant_get({doc}, '$.{field}', 'string') END")
+            f"THEN try_variant_get({doc}, '$[0].{field}', 'string') END")
 
 
 def parse_population_files(files: DataFrame) -> DataFrame:
@@ -61,12 +61,14 @@ def parse_population_files(files: DataFrame) -> DataFrame:
     Field names match exactly and other fields are ignored.
     """
     doc = "__doc"
-    parsed = files.withColumn(doc, F.expr("try_parse_json(body)"))
-    is_object = F.expr(f"coalesce(schema_of_variant({doc}) LIKE 'OBJECT%', false)")
+    parsed = files.withColumn(doc, F.expr("try_parse_json(concat('[', body, ']'))"))
+    # Parsed as a list, so that anything after the first value shows.
+    is_object = F.expr(f"coalesce(size(try_variant_get({doc}, '$', 'array<variant>')) = 1 "
+                       f"AND schema_of_variant({doc}) LIKE 'ARRAY<OBJECT%', false)")
     number = F.expr(
         f"CASE WHEN {_json_type(doc, 'population_M')} IN ('BIGINT', 'DOUBLE', 'FLOAT') "
         f"OR {_json_type(doc, 'population_M')} LIKE 'DECIMAL%' "
-        f"THEN try_variant_get({doc}, '$.population_M', 'double') END")
+        f"THEN try_variant_get({doc}, '$[0].population_M', 'double') END")
     fields = parsed.select(
         "*",
         is_object.alias("__is_object"),

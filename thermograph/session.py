@@ -53,3 +53,32 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/thermograph/{name}-{uuid.uuid4().hex}"
+
+
+class SharedFolder:
+    """Names below a folder on any storage that Spark reaches."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._paths = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = root.rstrip("/")
+        self._files = self._paths(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path(self, name: str) -> str:
+        return f"{self._root}/{name}"
+
+    def names(self) -> list[str]:
+        """Names directly below the folder, sorted; none if it doesn't exist."""
+        if not self._files.exists(self._paths(self._root)):
+            return []
+        return sorted(x.getPath().getName() for x in self._files.listStatus(self._paths(self._root)))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._paths(self.path(name)))
+
+    def mark(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.create(self._paths(self.path(name)), True).close()
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller made."""
+        self._files.delete(self._paths(self.path(name)), True)

@@ -3,7 +3,8 @@
 Each micro-batch writes a new version folder ``{root}/v=<batch>`` (overwrite,
 so a re-run batch rewrites the same version) and then points the global
 temporary view ``global_temp.<name>`` at it, so SQL readers in any session of
-the application switch from one complete version to the next.
+the application switch from one complete version to the next. After a restart
+the last complete version on storage is the current one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from thermograph.session import SharedFolder
+
+KEPT_VERSIONS = 3  # the current one and those that readers may still be on
+
 
 class PublishedTable:
     def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType):
@@ -18,17 +23,29 @@ class PublishedTable:
         self.root = root.rstrip("/")
         self.name = name
         self.schema = schema
-        self.version: int | None = None
+        self._folder = SharedFolder(spark, self.root)
+        self._written: list[int] = []
+        complete = [n for n in self._folder.names() if n.startswith("v=") and self._folder.has(f"{n}/_SUCCESS")]
+        self.version = int(complete[-1][2:]) if complete else None
+        if complete:
+            self._publish()
+
+    def _publish(self) -> None:
+        self.read().createOrReplaceGlobalTempView(self.name)
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
     def replace(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as the given version and publish it."""
+        """Write ``df`` as the given version and publish it. Versions that this
+        object wrote and that are no longer read are deleted."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
         self.version = version
-        self.spark.read.schema(self.schema).parquet(self.path(version)) \
-            .createOrReplaceGlobalTempView(self.name)
+        self._publish()
+        self._written = [v for v in self._written if v != version] + [version]
+        for old in self._written[:-KEPT_VERSIONS]:
+            self._folder.remove(f"v={old:012d}")
+        self._written = self._written[-KEPT_VERSIONS:]
 
     def read(self) -> DataFrame:
         """The current version, or an empty table before the first one."""

@@ -88,21 +88,6 @@ def repair(rows: DataFrame) -> DataFrame:
     return history_select(with_current_flag(with_validity(rows)))
 
 
-def merge_history(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The history after merging ``rows`` (from ``to_history_rows``) into
-    ``stored``: new payloads appended, touched cities repaired, everything
-    else as stored."""
-    new = new_payloads(rows, stored)
-    new_valid = new.where(F.col("city").isNotNull())
-    cities = new_valid.select("city").distinct()
-    touched = stored.where(F.col("city").isNotNull()).join(cities, "city", "left_semi")
-    untouched = stored.join(cities, "city", "left_anti")
-    repaired = repair(touched.unionByName(history_select(new_valid)))
-    return (history_select(untouched)
-            .unionByName(repaired)
-            .unionByName(history_select(new.where(F.col("city").isNull()))))
-
-
 def rebuild_history(rows: DataFrame) -> DataFrame:
     """The whole history from a set of history rows (one per payload),
     ignoring any stored intervals and flags."""

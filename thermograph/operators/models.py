@@ -87,12 +87,12 @@ def reading_anomaly_scores(valid: DataFrame, threshold: float = 3.0,
                            prior_weight: float = 3.0) -> DataFrame:
     """Score every valid reading against its city's usual temperature at
     that hour of day: ``score`` is the distance from the expected value in
-    units of the hour's spread (the city's spread where an hour has too few
-    readings); ``is_anomaly`` marks scores above ``threshold``."""
+    units of the hour's spread, whose variance is shrunk toward the city's like
+    the mean; ``is_anomaly`` marks scores above ``threshold``."""
     profile = _hourly_profile(valid, prior_weight)
-    spread = F.when((F.col("_n") >= 5) & (F.col("_hour_std") > 0), F.col("_hour_std")) \
-        .otherwise(F.col("city_std"))
-    model = profile.select("city", "hod", "expected", spread.alias("spread"))
+    variance = ((F.col("_n") * F.pow("_hour_std", F.lit(2)) + F.lit(prior_weight) * F.pow("city_std", F.lit(2)))
+                / (F.col("_n") + F.lit(prior_weight)))
+    model = profile.select("city", "hod", "expected", F.sqrt(variance).alias("spread"))
     rows = valid.withColumn("hod", hour_of_day("timestamp"))
     scored = salted_join(rows, model, ["city", "hod"], "left", salt_by=["id"])
     score = F.when(F.col("spread") > 0, F.abs(F.col("celsius") - F.col("expected")) / F.col("spread"))

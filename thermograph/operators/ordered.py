@@ -39,8 +39,9 @@ def next_greater_time(df: DataFrame, keys: Sequence[str], col: str, out: str,
     """
     keys = list(keys)
     rows = df.withColumn("_b", _time_bucket(col, bucket_micros))
-    w_in = (Window.partitionBy(*keys, "_b").orderBy(F.unix_micros(F.col(col)))
-            .rangeBetween(1, Window.unboundedFollowing))
+    # Latest first: the frame then only grows, and each row is added once.
+    w_in = (Window.partitionBy(*keys, "_b").orderBy(F.unix_micros(F.col(col)).desc())
+            .rangeBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("_next_in", F.min(col).over(w_in))
     firsts = rows.groupBy(*keys, "_b").agg(F.min(col).alias("_first"))
     firsts = firsts.select(

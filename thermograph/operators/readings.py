@@ -108,15 +108,6 @@ def parse_readings(df: DataFrame, payload_col: str = "raw_xml",
     return _drop_decode(out)
 
 
-def parse_reading_struct(df: DataFrame, payload_col: str = "raw_xml",
-                         name: str = "reading") -> DataFrame:
-    """Add the reading as one struct column, NULL for a reject."""
-    decoded = decode_fields(df, payload_col)
-    valid = F.col(_REASON).isNull()
-    reading = F.when(valid, F.struct(*_reading_columns(F.lit(True))))
-    return _drop_decode(decoded.select("*", reading.alias(name)))
-
-
 def valid_readings(parsed: DataFrame) -> DataFrame:
     """Valid rows of ``parse_readings``, one per distinct payload:
     ``id, city, timestamp, celsius, fahrenheit``. No time filter.

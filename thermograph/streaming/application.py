@@ -34,10 +34,10 @@ class StationApplication:
                  population_root: str, report_root: str, history: HistoryStore,
                  checkpoints: Checkpoints, as_of: str | dt.datetime | None = None,
                  report_trigger: dict | None = None, archive_trigger: dict | None = None,
-                 population_trigger: dict | None = None, show_report: bool = False):
+                 population_trigger: dict | None = None):
         self.spark = spark
         self.populations = PublishedTable(spark, population_root, "statistics", POPULATION_SCHEMA)
-        self.report = ReportSink(spark, report_root, show=show_report)
+        self.report = ReportSink(spark, report_root)
         self.history = history
         self._inputs = (messages_for_report, messages_for_archive, population_files)
         self._checkpoints = checkpoints
@@ -47,6 +47,8 @@ class StationApplication:
         self.queries = []
 
     def start(self, drain_populations_first: bool = True) -> "StationApplication":
+        # Forget queries of this session that ended before this application.
+        self.spark.streams.resetTerminated()
         report_msgs, archive_msgs, files = self._inputs
         report_trigger, archive_trigger, population_trigger = self._triggers
         pop_q = start_population_table(files, self.populations, self._checkpoints.populations,
@@ -74,10 +76,9 @@ class StationApplication:
     def run(self) -> None:
         """Block until any query ends, then stop the others; re-raise its
         failure, if any."""
-        # Forget queries of this session that ended before this application.
-        self.spark.streams.resetTerminated()
         try:
-            self.spark.streams.awaitAnyTermination()
+            if all(q.isActive for q in self.queries):
+                self.spark.streams.awaitAnyTermination()
         finally:
             failed = [q.exception() for q in self.queries if q.exception() is not None]
             self.stop()

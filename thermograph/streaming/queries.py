@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -76,17 +76,13 @@ def start_population_quarantine(files: DataFrame, path: str, checkpoint: str,
 
 class ReportSink:
     """Writes each micro-batch's whole report as version ``{root}/batch=<id>``
-    (overwrite: a re-run batch rewrites its own version) and optionally
-    prints it untruncated."""
+    (overwrite: a re-run batch rewrites its own version)."""
 
-    def __init__(self, spark, root: str, show: bool = False):
+    def __init__(self, spark, root: str):
         self.table = PublishedTable(spark, root, "live_report", REPORT_SCHEMA)
-        self.show = show
 
     def __call__(self, report: DataFrame, batch_id: int) -> None:
         self.table.replace(report, batch_id)
-        if self.show:
-            self.table.read().show(n=1_000_000, truncate=False)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -133,6 +129,10 @@ def start_reject_monitor(messages: DataFrame, table: PublishedTable, checkpoint:
     return _start(writer, checkpoint, trigger)
 
 
+# Order of arrival; records straight from a topic have no landing number.
+_ARRIVAL = ("msg_id", "broker_ts", "kafka_partition", "kafka_offset")
+
+
 class FirstArrivals:
     """Output table of first arrivals, one partition per micro-batch; it is
     also the set of payloads already seen."""
@@ -153,7 +153,7 @@ class FirstArrivals:
     def append_new(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch).where(F.col("raw_xml").isNotNull())
         firsts = (decoded.groupBy(payload_id("raw_xml").alias("id"))
-                  .agg(F.min_by(F.struct("msg_id", "broker_ts", "raw_xml"), F.col("msg_id")).alias("f"))
+                  .agg(F.min_by(F.struct("msg_id", "broker_ts", "raw_xml"), F.struct(*_ARRIVAL)).alias("f"))
                   .select("id", "f.msg_id", "f.broker_ts", "f.raw_xml"))
         seen = (self.spark.read.schema(self.SCHEMA).parquet(self.root)
                 .where(F.col("batch") != batch_id).select("id"))
@@ -172,23 +172,28 @@ def start_dedup(messages: DataFrame, output: FirstArrivals, checkpoint: str,
 
 def start_windowed_city_counts(messages: DataFrame, path: str, checkpoint: str,
                                window: str = "1 hour", watermark: str = "3 days",
-                               max_clock_skew_seconds: int = 3600,
                                trigger: dict | None = None) -> StreamingQuery:
     """Append hourly event-time counts of valid readings per city once the
-    watermark (``watermark`` behind the latest reading time) closes a window.
+    watermark closes a window.
 
-    Readings measured more than ``max_clock_skew_seconds`` after they arrived
-    carry a broken station clock; they would drag the watermark months ahead
-    and close every real window, so they are left out of event-time counts.
+    A station clock may run months ahead. The watermark therefore follows the
+    earlier of measurement and arrival, while a reading counts in the window of its own
+    measurement time. Such a window can come in several rows, one for each window of
+    arrival; ``windowed_city_counts`` adds them up.
     """
-    parsed = parse_readings(decode_messages(messages))
-    trusted = parsed.where(
-        F.col("reject_reason").isNull()
-        & (F.unix_micros("timestamp") <= F.unix_micros("broker_ts") + F.lit(max_clock_skew_seconds * 1_000_000)))
-    counts = (trusted.withWatermark("timestamp", watermark)
-              .groupBy(F.window("timestamp", window).alias("w"), "city")
+    valid = parse_readings(decode_messages(messages)).where(F.col("reject_reason").isNull())
+    counts = (valid.withColumn("own", F.window("timestamp", window))
+              .withColumn("event_time", F.least("timestamp", "broker_ts")).withWatermark("event_time", watermark)
+              .groupBy(F.window("event_time", window).alias("w"), "own", "city")
               .agg(F.count(F.lit(1)).alias("readings"))
-              .select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+              .select("city", F.col("own.start").alias("window_start"), F.col("own.end").alias("window_end"),
                       "readings"))
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", path)
     return _start(writer, checkpoint, trigger)
+
+
+def windowed_city_counts(spark: SparkSession, path: str) -> DataFrame:
+    """What ``start_windowed_city_counts`` has written: a row per city and window."""
+    rows = spark.read.schema(
+        "city STRING, window_start TIMESTAMP, window_end TIMESTAMP, readings BIGINT").parquet(path)
+    return rows.groupBy("city", "window_start", "window_end").agg(F.sum("readings").alias("readings"))

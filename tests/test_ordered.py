@@ -80,3 +80,11 @@ def test_asof_latest(spark, rows):
         else:
             best = max(cands, key=lambda c: (c[0], c[1]))
             assert got[seq].rts == best[0] and got[seq].p == best[2]
+
+
+def test_window_frames_only_grow(spark):
+    """A frame that reaches to the end of its group is gone through again for
+    each distinct time."""
+    df = spark.createDataFrame([("a", None)], "k string, ts timestamp")
+    plan = next_greater_time(df, ["k"], "ts", "nxt")._jdf.queryExecution().toString()
+    assert "unboundedfollowing" not in plan.lower()

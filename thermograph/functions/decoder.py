@@ -86,7 +86,7 @@ def xml_schema(record_path: tuple[str, ...] = ()) -> str:
 _DTD = r"(?s)^\\s*(?:(?:<\\?.*?\\?>|<!--.*?-->)\\s*)*<!DOCTYPE"
 # A well-formed comment, or a CDATA section, which is kept.
 _COMMENT = r"(?s)(<!\\[CDATA\\[.*?\\]\\]>)|<!--(?:[^-]++|-(?!-))*+-->"
-_NAMES = "city|measured_at_ts|temperature|value"
+_NAMES = "city|measured_at_ts|temperature|value|station"
 _OTHER_CASE = rf"(</?)(?!(?:{_NAMES})[\\s/>])((?i:{_NAMES})[\\s/>])"
 _OTHER_UNIT = r"(<[^<>]*\\s)(?!unit\\s*=)((?i:unit)\\s*=)"
 
@@ -106,6 +106,12 @@ def parse_xml_sql(raw: str, record_path: tuple[str, ...] = ()) -> str:
     return f"from_xml({exact_xml_sql(raw)}, '{xml_schema(record_path)}', map('mode', 'PERMISSIVE'))"
 
 
+def station_sql(raw: str) -> str:
+    """Text of the last ``station`` child of the root, trimmed; NULL if none."""
+    parsed = f"from_xml({exact_xml_sql(raw)}, 'station ARRAY<STRING>', map('mode', 'PERMISSIVE'))"
+    return f"trim(BOTH ' \\t\\n\\r' FROM try_element_at({parsed}.station, -1))"
+
+
 def fields_ref(x: str, record_path: tuple[str, ...] = ()) -> str:
     """SQL reference of the struct holding the reading fields."""
     return ".".join([x, *record_path])

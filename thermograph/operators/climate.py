@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograph.functions.times import hour_of_day, recency_cutoff, to_timestamp_utc, utc_date
+from thermograph.functions.times import hour_of_day, hour_start, recency_cutoff, to_timestamp_utc, utc_date
 from thermograph.operators.joins import with_key_stats
 from thermograph.operators.latest import latest_reading
 from thermograph.operators.ordered import next_greater_time
@@ -73,3 +73,23 @@ def silent_cities(valid: DataFrame, as_of: str | dt.datetime | None = None) -> D
     days = F.floor((F.unix_micros(moment) - F.unix_micros("timestamp")) / F.lit(86_400_000_000))
     return (newest.where(F.col("timestamp") <= recency_cutoff(as_of))
             .select("city", F.col("timestamp").alias("last_reading"), days.cast("int").alias("silent_days")))
+
+
+def station_bias(valid: DataFrame, latest: DataFrame) -> DataFrame:
+    """Per city and station: the mean hourly difference between the station's
+    temperature and that of the city's other stations.
+
+    ``valid`` has a row per payload with its ``station``. Sums per station and hour
+    come first, so a busy city's readings never meet in one task.
+    """
+    hourly = (valid.where(F.col("station") != "").groupBy("city", "station", hour_start("timestamp").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("celsius").alias("s")))
+    city_hour = Window.partitionBy("city", "hour")
+    others = hourly.withColumns({"_n": F.sum("n").over(city_hour) - F.col("n"), "_s": F.sum("s").over(city_hour) - F.col("s")})
+    difference = F.when(F.col("_n") > 0, F.col("s") / F.col("n") - F.col("_s") / F.col("_n"))
+    stations = others.groupBy("city", "station").agg(
+        F.sum("n").alias("readings"), F.count(difference).alias("hours"), F.avg(difference).alias("bias"))
+    places = latest.groupBy(F.col("city_p").alias("city")).agg(F.count(F.lit(1)).alias("countries"))
+    return stations.join(places, "city", "left").select(
+        "city", "station", "readings", "hours", F.when(F.abs("bias") <= 1e-9, 0.0).otherwise(F.col("bias")).alias("bias"),
+        F.coalesce("countries", F.lit(0)).alias("countries"))

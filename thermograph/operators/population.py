@@ -187,3 +187,32 @@ FROM (SELECT DISTINCT country, city_p, updated_at_ts, population_M AS population
       FROM usable WHERE updated_at_ts IS NOT NULL AND population_M IS NOT NULL)
 WINDOW w AS (PARTITION BY country, city_p ORDER BY updated_at_ts, population)
 """
+
+
+def heating_degree_days(daily: DataFrame, latest: DataFrame, base: float = 18.0) -> DataFrame:
+    """Per country and day: how far the cities' mean temperatures stay below
+    ``base``, weighted by population. ``daily`` has a row per city and day; cities
+    without a known population take no part, and warm days count as 0."""
+    below = F.lit(base) - F.col("avg_celsius")
+    people = latest.where(F.col("population") > 0).select("country", F.col("city_p").alias("city"), "population")
+    return (daily.withColumn("_degrees", F.when(below >= 1e-9, below).otherwise(0.0)).join(people, "city")
+            .groupBy("country", "day").agg(
+                F.count(F.lit(1)).alias("cities"), F.sum("population").alias("population"),
+                (F.sum(F.col("_degrees") * F.col("population")) / F.sum("population")).alias("degree_days")))
+
+
+def population_feed_health(ingested: DataFrame) -> DataFrame:
+    """Per landing day: files by usability and reject reason, files that a newer
+    update had overtaken, and files that came more than a week after their update."""
+    day = utc_date("modified_at").alias("landing_day")
+    reason = lambda name: F.count(F.when(F.col("reject_reason") == name, 1)).alias(name)
+    files = ingested.groupBy(day).agg(
+        F.count(F.lit(1)).alias("files"), F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("usable"),
+        *map(reason, ("malformed_json", "missing_city", "missing_country")))
+    dated = usable_populations(ingested).where(F.col("updated_at_ts").isNotNull())
+    marked = max_before_time(dated, ["country", "city_p"], "modified_at", "updated_at_ts", "_newer")
+    waited = F.unix_micros("modified_at") - F.unix_micros(F.expr(parse_event_time_sql("updated_at_ts")))
+    late = marked.groupBy(day).agg(
+        F.count(F.when(F.col("_newer") > F.col("updated_at_ts"), 1)).alias("stale"),
+        F.count(F.when(waited > 7 * 86_400_000_000, 1)).alias("late"))
+    return files.join(late, "landing_day", "left").fillna(0, ["stale", "late"])

@@ -121,6 +121,13 @@ def valid_readings(parsed: DataFrame) -> DataFrame:
             .distinct())
 
 
+def station_readings(parsed: DataFrame) -> DataFrame:
+    """``valid_readings`` with the ``station`` that the payload names, trimmed."""
+    return (parsed.where(F.col("reject_reason").isNull())
+            .select(payload_id("raw_xml").alias("id"), *READING_COLUMNS, F.expr(D.station_sql("raw_xml")).alias("station"))
+            .distinct())
+
+
 def recent_readings(valid: DataFrame, as_of: str | dt.datetime | None = None,
                     ts_col: str = "timestamp") -> DataFrame:
     """Readings strictly after midnight UTC three calendar days before

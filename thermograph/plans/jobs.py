@@ -187,6 +187,14 @@ def city_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.city_daily_temperature(valid(spark, tables_dir))
 
 
+def heating_degree_days(spark: SparkSession, tables_dir: str, base: float = 18.0) -> DataFrame:
+    return population.heating_degree_days(city_daily_temperature(spark, tables_dir), populations(spark, tables_dir), base)
+
+
+def station_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate.station_bias(readings.station_readings(parsed(spark, tables_dir)), populations(spark, tables_dir))
+
+
 def city_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.city_hourly_profile(valid(spark, tables_dir))
 
@@ -267,6 +275,10 @@ def stale_population_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population.stale_population_files(populations_ingested(spark, tables_dir))
 
 
+def population_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return population.population_feed_health(populations_ingested(spark, tables_dir))
+
+
 def population_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population.population_change_log(populations_ingested(spark, tables_dir))
 

@@ -83,11 +83,6 @@ def with_current_flag(rows: DataFrame, key: str = "city", ts: str = "timestamp",
     return marked.withColumn(out, flag).drop("_current")
 
 
-def repair(rows: DataFrame) -> DataFrame:
-    """Recompute intervals and current flags of all keyed rows given."""
-    return history_select(with_current_flag(with_validity(rows)))
-
-
 def rebuild_history(rows: DataFrame) -> DataFrame:
     """The whole history from a set of history rows (one per payload),
     ignoring any stored intervals and flags."""
@@ -97,7 +92,10 @@ def rebuild_history(rows: DataFrame) -> DataFrame:
             ("city", "string"), ("timestamp", "timestamp"), ("celsius", "double"),
             ("fahrenheit", "double"), ("active_from", "timestamp"), ("active_to", "timestamp"),
             ("active_flag", "boolean"))])
-    return repair(keyed).unionByName(rejects)
+    # Only keys go through the ordering; texts and values are joined back once.
+    repaired = with_current_flag(with_validity(keyed.select("id", "city", "timestamp", "active_from")))
+    values = keyed.drop("active_to", "active_flag")
+    return history_select(values.join(repaired.select("id", "active_to", "active_flag"), "id")).unionByName(rejects)
 
 
 def candidate_rows(stored: DataFrame, new: DataFrame) -> DataFrame:

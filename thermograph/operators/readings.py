@@ -108,6 +108,13 @@ def parse_readings(df: DataFrame, payload_col: str = "raw_xml",
     return _drop_decode(out)
 
 
+def valid_arrivals(parsed: DataFrame) -> DataFrame:
+    """``valid_readings`` with a row for each delivery: for results that repeats
+    don't change, which can do without removing them."""
+    return (parsed.where(F.col("reject_reason").isNull())
+            .select(payload_id("raw_xml").alias("id"), *READING_COLUMNS))
+
+
 def valid_readings(parsed: DataFrame) -> DataFrame:
     """Valid rows of ``parse_readings``, one per distinct payload:
     ``id, city, timestamp, celsius, fahrenheit``. No time filter.
@@ -116,9 +123,7 @@ def valid_readings(parsed: DataFrame) -> DataFrame:
     whole after the payload text is dropped: a hash aggregate whose partial
     step collapses copies before the shuffle.
     """
-    return (parsed.where(F.col("reject_reason").isNull())
-            .select(payload_id("raw_xml").alias("id"), *READING_COLUMNS)
-            .distinct())
+    return valid_arrivals(parsed).distinct()
 
 
 def station_readings(parsed: DataFrame) -> DataFrame:

@@ -54,6 +54,10 @@ def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.valid_readings(parsed(spark, tables_dir))
 
 
+def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.valid_arrivals(parsed(spark, tables_dir))
+
+
 def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table in the shared checkpoint folder and read
     it back: for inputs that feed several branches of one job, so the
@@ -155,7 +159,7 @@ def rejected_message_quarantine(spark: SparkSession, tables_dir: str,
     reason and return it read back."""
     target = target or new_work_dir(spark, "quarantine")
     write_quarantine(readings.rejected_messages(parsed(spark, tables_dir)), target)
-    return spark.read.parquet(target).select("msg_id", "broker_ts", "raw_xml", "reject_reason")
+    return spark.read.schema("msg_id LONG, broker_ts TIMESTAMP, raw_xml STRING, reject_reason STRING").parquet(target)
 
 
 # Feed health ----------------------------------------------------------------
@@ -165,7 +169,8 @@ def arrival_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def out_of_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.out_of_order_arrivals(parsed(spark, tables_dir))
+    return feed.out_of_order_arrivals(written(
+        spark, parsed(spark, tables_dir).select("msg_id", "city", "timestamp", "reject_reason"), "arrival-order"))
 
 
 def partition_offset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,20 +213,21 @@ def daily_hottest_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 
 def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return climate.reading_gaps(valid(spark, tables_dir))
+    return climate.reading_gaps(written(
+        spark, arrivals(spark, tables_dir).select("city", "timestamp").distinct(), "reading-times"))
 
 
 def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest.latest_reading(valid(spark, tables_dir))
+    return latest.latest_reading(arrivals(spark, tables_dir))
 
 
 def silent_cities(spark: SparkSession, tables_dir: str,
                   as_of: Moment | None = defaults.REPORT_AS_OF) -> DataFrame:
-    return climate.silent_cities(valid(spark, tables_dir), as_of)
+    return climate.silent_cities(arrivals(spark, tables_dir), as_of)
 
 
 def approx_distinct_cities_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_cities_daily(valid(spark, tables_dir))
+    return approx.approx_distinct_cities_daily(arrivals(spark, tables_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,7 +241,7 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def temperature_forecast(spark: SparkSession, tables_dir: str,
                          train_end: Moment = defaults.FORECAST_TRAIN_END,
                          end: Moment = defaults.FORECAST_END) -> DataFrame:
-    return models.temperature_forecast(valid(spark, tables_dir), train_end, end)
+    return models.temperature_forecast(valid_written(spark, tables_dir), train_end, end)
 
 
 def city_climate_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
@@ -292,7 +298,7 @@ def enrich_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_report(spark: SparkSession, tables_dir: str,
                 as_of: Moment | None = defaults.REPORT_AS_OF) -> DataFrame:
-    return latest.live_report(valid(spark, tables_dir), populations(spark, tables_dir), as_of)
+    return latest.live_report(arrivals(spark, tables_dir), populations(spark, tables_dir), as_of)
 
 
 def cities_without_population(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is
     the one that stays."""
-    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents")).drop("text_hash")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ tables suggest is confirmed on full sets:
 2. In each table bucket every node is compared with the bucket's smallest node:
    first with one such partner each, then, for nodes that found no link, with all.
 3. Buckets that still hold several groups may hide links between other members.
-   For those nodes an exact filter decides whom to compare: with shingles ordered
-   from rare to common, linked sets must share one among their rarest quarter.
-   Text that many unrelated documents share is common and so suggests nothing.
+   For those nodes an exact filter decides which groups to look through: with
+   shingles ordered from rare to common, linked sets must share one among their
+   rarest quarter. Text that many unrelated documents share is common and so
+   suggests nothing.
 
 No bucket is compared pair by pair, and no step needs a whole group in one task.
 """
@@ -37,6 +38,7 @@ from thermograph.llm.words import LOWER_CASE, pieces, window_hashes, word_hashes
 SHINGLE_WORDS = 5
 SIDE = 14  # small hashes in each of the two collections
 ROWS = 2  # MinHash values in a small hash
+BLOCK = 256  # nodes that are compared with others side by side
 
 _SEEDS = np.random.default_rng(20240229).integers(1, 2 ** 63, (2 * SIDE * ROWS, 2)).astype(np.uint64) | np.uint64(1)
 
@@ -74,7 +76,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     least = np.minimum.reduceat((joined ^ add) * factor, first)
                     small[full, k] = (small[full, k] ^ least ^ (least >> np.uint64(29))) * add + np.uint64(k)
         yield pa.record_batch({
-            "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()),
+            "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_shingles": pa.array(sizes, pa.int64()),
             "node": pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
             "small": pa.ListArray.from_arrays(
                 pa.array(np.arange(len(sets) + 1) * 2 * SIDE, pa.int32()), pa.array(small.view(np.int64).ravel())),
@@ -125,14 +127,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """Group the texts of ``docs`` (doc_id, text).
 
-    Returns a row per input row: doc_id, n_shingles, component_id (the smallest
-    doc_id of the group) and kept (true where that is the row's own id, or where
-    the row has no id and is linked with no row that has one). A null or wordless
-    text has no shingles and links with nothing. Rows that share an id are grouped
-    by their own texts.
+    Returns a row per input row: doc_id, text_hash (``xxhash64`` of the text),
+    n_shingles, component_id (the smallest doc_id of the group) and kept. That is true
+    where component_id is the row's own id, or where the row has no id and is linked with
+    no row that has one. A null or wordless text has no shingles and links with
+    nothing. Rows that share an id are grouped by their own texts.
     """
-    known = docs.select("doc_id", "text").mapInArrow(
-        _sketch, "doc_id long, n_shingles long, node long, small array<long>").checkpoint()
+    known = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        _sketch, "doc_id long, text_hash long, n_shingles long, node long, small array<long>").checkpoint()
     nodes = known.filter("n_shingles > 0").groupBy("node", "n_shingles", "small").agg(F.min("doc_id").alias("first_id"))
 
     # Table keys, only from small hashes that more than one node has.
@@ -168,19 +170,31 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75) -> DataFrame
     links = links.union(_confirmed(others, sets, threshold)).checkpoint()
 
     groups = components(links)
-    links = links.union(_confirmed(_rare_partners(half_keys, groups, buckets, sets, threshold), sets, threshold))
+    links = links.union(_late_links(half_keys, groups, buckets, sets, threshold))
     groups = components(links)
 
     ids = nodes.join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_id")
     smallest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
     of_node = ids.join(smallest, "root").select("node", "component_id")
-    return (known.select("doc_id", "n_shingles", "node").join(of_node, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return (known.select("doc_id", "text_hash", "n_shingles", "node").join(of_node, "node", "left")
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _rare_partners(half_keys: DataFrame, groups: DataFrame, buckets, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different groups that meet in a bucket's rest and could still link.
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any other columns) without near copies:
+    of each group the document with the smallest id stays, and of repeated rows one."""
+    of = lambda name: F.col(f"_{name}")
+    chosen = (near_duplicate_groups(docs, threshold).filter("kept").groupBy("doc_id", "text_hash")
+              .agg(F.count("*").alias("copies")).toDF("_doc_id", "_text_hash", "_copies"))
+    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(of("doc_id")) & (F.xxhash64(docs["text"]) == of("text_hash")))
+    single = kept.filter(of("copies") == 1).select(*(docs[c] for c in docs.columns))
+    repeated = kept.filter(of("copies") > 1).select(*(docs[c] for c in docs.columns))
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
+def _late_links(half_keys: DataFrame, groups: DataFrame, buckets, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links between different groups that meet in a bucket.
 
     In each bucket with several groups, the nodes outside the largest one ask for
     partners: a node is compared with the members of a group if it shares a rare
@@ -217,8 +231,47 @@ def _rare_partners(half_keys: DataFrame, groups: DataFrame, buckets, sets: DataF
               >= percent * (F.col("own") + F.col("size")))
     hopes = asking.join(asked, "shingle").filter((F.col("root") != F.col("other")) & enough).select(
         "node", "own", "other").distinct()
-    members = open_nodes.join(half_keys.select("node", "n_shingles"), "node").select(
-        F.col("root").alias("other"), F.col("node").alias("member"), "n_shingles")
-    alike = 100 * F.least("own", "n_shingles") >= percent * F.greatest("own", "n_shingles")
-    return (hopes.join(members, "other").filter(alike)
-            .select(F.greatest("node", "member").alias("a"), F.least("node", "member").alias("b")).distinct())
+    members = open_nodes.select("node", F.col("root").alias("other"))
+    return _links_in_blocks(hopes, members, sets, percent)
+
+
+def _links_in_blocks(hopes: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare nodes with all members of the groups that they may belong to.
+
+    ``hopes`` has (node, other), ``members`` (node, other). Both sides of a group
+    are dealt into blocks of about BLOCK nodes, and each block of askers meets each
+    block of members in some task. One link for an asker and block is enough to
+    join the groups, so no more are returned.
+    """
+    hopes = hopes.select("node", "other").distinct().checkpoint()
+    blocks = lambda rows, name: rows.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    sizes = blocks(hopes, "ask_blocks").join(blocks(members, "blocks"), "other")
+    slots = max(1, hopes.count() // BLOCK)
+
+    def dealt(rows: DataFrame, own: str, across: str) -> DataFrame:
+        return (rows.join(sizes, "other").join(sets, "node")
+                .withColumn(own, F.pmod(F.xxhash64("node"), own).cast("int"))
+                .withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+                .withColumn("block", F.xxhash64("other", "ask_blocks", "blocks"))
+                .select(F.pmod("block", F.lit(slots)).alias("slot"), "block", "node", "shingles")
+                .toDF("slot", "block", "node", "shingles"))  # columns of its own on either side
+
+    def search(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        found, blocks = [], {}
+        for block, node, own in zip(*(asked[c].to_pylist() for c in ("block", "node", "shingles")), strict=True):
+            blocks.setdefault(block, []).append((node, np.frombuffer(own, np.uint64)))
+        joined = {b: (np.array([n for n, _ in own]), np.concatenate([s for _, s in own]), np.array([len(s) for _, s in own]))
+                  for b, own in blocks.items()}
+        for block, node, own in zip(*(asking[c].to_pylist() for c in ("block", "node", "shingles")), strict=True):
+            if block in joined:
+                nodes, others, sizes_ = joined[block]
+                own = np.frombuffer(own, np.uint64)
+                hits = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+                shared = np.add.reduceat(hits.astype(np.int64), np.cumsum(sizes_) - sizes_)
+                linked = nodes[(100 * shared >= percent * (len(own) + sizes_ - shared)) & (nodes != node)]
+                if len(linked):
+                    found.append((max(node, int(linked[0])), min(node, int(linked[0]))))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return (dealt(hopes, "ask_blocks", "blocks").groupBy("slot")
+            .cogroup(dealt(members, "blocks", "ask_blocks").groupBy("slot")).applyInArrow(search, "a long, b long"))

@@ -18,6 +18,7 @@ out the tree.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -32,7 +33,7 @@ BRANCHES = (2, 5)  # words that the first and second 16 bits depend on
 SLOTS = 1 << 16
 GROUP_SUFFIXES = 3_000_000
 NO_ID = 1 << 62  # ids from here on stand for documents without one
-_MARKS = "doc long, tag int, gaps binary"
+_PLACES = "chunk long, docs binary, tags binary, runs binary, gaps binary"
 
 
 def suffix_keys(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,15 +67,6 @@ def unpack_gaps(data: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return total - np.repeat(np.concatenate([[0], total[ends[:-1] - 1]]) if len(runs) else ends, runs)
 
 
-def _marks(doc: np.ndarray, tag: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
-    """Rows of suffixes to remove, one for each document; in the order of the texts."""
-    opens = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])])[:len(doc)])
-    data, length = pack_gaps(first, opens)
-    ends = np.concatenate([[0], np.cumsum(length)])[np.append(opens, len(doc))].astype(np.int32)
-    return pa.record_batch({"doc": pa.array(doc[opens]), "tag": pa.array(tag[opens], pa.int32()), "gaps": pa.Array.from_buffers(
-        pa.binary(), len(opens), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(data.tobytes())])})
-
-
 def _later(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Whether a smaller document has the same key."""
     order = np.lexsort((docs, keys))
@@ -131,34 +123,46 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
             keys, text, first = suffix_keys(part.column("text"), size)
             doc, tag = (part.column(c).to_numpy()[text] for c in ("doc", "tag"))
             later = _later(keys, doc)
-            marks = _marks(doc[later], tag[later], first[later])
-            empty = pa.array([b""] * len(marks), pa.binary())
-            # Decided rows go anywhere; negative groups keep them apart.
-            yield pa.record_batch({"group": pa.array(-1 - np.abs(marks.column("doc").to_numpy()) % 256), "keys": empty,
-                                   "docs": empty, "tags": empty, "runs": empty, **dict(zip(marks.schema.names, marks.columns, strict=True))})
-            keys, doc, tag, first = (x[~later] for x in (keys, doc, tag, first))
             slot = (keys >> np.uint64(48)).astype(np.int64)
             group = starts[slot] + ((keys >> np.uint64(32)).astype(np.int64) % SLOTS * parts[slot]) // SLOTS
+            # What is settled here goes on as it is, in groups below zero.
+            chunk = int.from_bytes(hashlib.blake2b(doc.tobytes() + tag.tobytes(), digest_size=7).digest())
+            group[later] = -1 - chunk % 256
             order = np.argsort(group, kind="stable")
-            cuts = np.flatnonzero(np.diff(group[order], prepend=-1, append=-1)) if len(order) else []
-            rows = [_pack(keys[i], doc[i], tag[i], first[i]) for i in np.split(order, cuts[1:-1])] if len(order) else []
-            yield pa.record_batch({
-                "group": pa.array(group[order][cuts[:-1]] if len(order) else [], pa.int64()),
-                **{name: pa.array([r[k] for r in rows], pa.binary()) for k, name in enumerate(("keys", "docs", "tags", "runs"))},
-                "doc": pa.nulls(len(rows), pa.int64()), "tag": pa.nulls(len(rows), pa.int32()),
-                "gaps": pa.array([r[4] for r in rows], pa.binary())})
+            cuts = np.flatnonzero(np.diff(group[order], prepend=group.min() - 1)) if len(order) else np.zeros(0, np.int64)
+            rows = [(int(group[i[0]]), _short(keys[i]), chunk, *_places(doc[i], tag[i], first[i]))
+                    for i in np.split(order, cuts[1:]) if len(i)]
+            yield _batch(rows, {"group": pa.int64(), "keys": pa.binary(), "chunk": pa.int64(), **_BLOBS})
 
     def search(table: pa.Table) -> pa.Table:
+        moved = table.select(["chunk", *_BLOBS])
         if table["group"][0].as_py() < 0:
-            return table.select(["doc", "tag", "gaps"])
-        keys, doc, tag, first = (np.concatenate(x) for x in zip(*map(_unpack, table.select(
-            ["keys", "docs", "tags", "runs", "gaps"]).to_pylist()), strict=True))
-        later = _later(keys, doc)
-        return pa.Table.from_batches([_marks(doc[later], tag[later], first[later])])
-
-    marks = (keyed.mapInArrow(split, "group long, keys binary, docs binary, tags binary, runs binary, " + _MARKS)
-             .groupBy("group").applyInArrow(search, _MARKS)
-             .groupBy("doc", "tag").agg(F.collect_list("gaps").alias("marks")))
+            return moved
+        keys = np.concatenate([_long(k.as_py()) for k in table["keys"]])
+        places = [_unpack(row) for row in moved.to_pylist()]
+        doc, tag, first = (np.concatenate(x) for x in zip(*places, strict=True))
+        ends = np.cumsum([len(x[0]) for x in places])
+        rows, later = [], _later(keys, doc)
+        for chunk, own in zip(moved["chunk"].to_pylist(), np.split(np.arange(len(doc)), ends[:-1]), strict=True):
+            own = own[later[own]]
+            if len(own):
+                rows.append((chunk, *_places(doc[own], tag[own], first[own])))
+        return pa.Table.from_batches([_batch(rows, {"chunk": pa.int64(), **_BLOBS})])
+
+    def collect(table: pa.Table) -> pa.Table:
+        """All marks of the texts that were read together, a row for each text."""
+        doc, tag, first = (np.concatenate(x) for x in zip(*map(_unpack, table.to_pylist()), strict=True))
+        order = np.lexsort((first, tag, doc))
+        doc, tag, first = doc[order], tag[order], first[order]
+        opens = _opens(doc, tag)
+        rows = [(int(doc[i]), int(tag[i]), pack_gaps(own, np.zeros(1, np.int64))[0].tobytes())
+                for i, own in zip(opens, np.split(first, opens[1:]), strict=True)]
+        return pa.Table.from_batches([_batch(rows, {"doc": pa.int64(), "tag": pa.int32(), "marks": pa.binary()})])
+
+    marks = (keyed.mapInArrow(split, "group long, keys binary, " + _PLACES)
+             .groupBy("group").applyInArrow(search, _PLACES)
+             .groupBy("chunk").applyInArrow(collect, "doc long, tag int, marks binary")
+             .groupBy("doc", "tag").agg(F.max("marks").alias("marks")))  # repeated rows have the same marks
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word = re.compile(WORD)
@@ -168,11 +172,10 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
                 words, n = word.findall(text or ""), 0
                 if marked:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    for gaps in marked:
-                        data = np.frombuffer(gaps, np.uint8)
-                        at = unpack_gaps(data, np.array([np.count_nonzero(data != 255)]))
-                        edges[at] += 1
-                        edges[at + size] -= 1
+                    data = np.frombuffer(marked, np.uint8)
+                    at = np.unique(unpack_gaps(data, np.array([np.count_nonzero(data != 255)])))
+                    edges[at] += 1
+                    edges[at + size] -= 1
                     gone = np.cumsum(edges[:-1]) > 0
                     n = int(gone.sum())
                     out.append((len(words), n, " ".join([w for w, g in zip(words, gone.tolist(), strict=True) if not g])))
@@ -185,18 +188,36 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string"))
 
 
-def _pack(keys: np.ndarray, doc: np.ndarray, tag: np.ndarray, first: np.ndarray) -> tuple[bytes, ...]:
-    """Suffixes of one group in the order of the texts. Its group and place in it
-    settle a key's first byte well enough, so seven bytes go on."""
-    opens = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])]))
-    short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
-    return (short, doc[opens].tobytes(), tag[opens].astype("<u2").tobytes(),
+_BLOBS = {name: pa.binary() for name in ("docs", "tags", "runs", "gaps")}
+
+
+def _batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.record_batch({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def _short(keys: np.ndarray) -> bytes:
+    """Keys without their first byte, which the group settles well enough."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+
+
+def _long(keys: bytes) -> np.ndarray:
+    return np.pad(np.frombuffer(keys, np.uint8).reshape(-1, 7), ((0, 0), (0, 1))).view("<u8").ravel()
+
+
+def _opens(doc: np.ndarray, tag: np.ndarray) -> np.ndarray:
+    """Where another text begins."""
+    return np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])]))
+
+
+def _places(doc: np.ndarray, tag: np.ndarray, first: np.ndarray) -> tuple[bytes, ...]:
+    """Places of suffixes in the order of the texts: a text's id and tag once, and
+    its suffixes' first words as steps."""
+    opens = _opens(doc, tag)
+    return (doc[opens].tobytes(), tag[opens].astype("<u2").tobytes(),
             np.diff(opens, append=len(doc)).astype("<u4").tobytes(), pack_gaps(first, opens)[0].tobytes())
 
 
 def _unpack(row: dict[str, bytes]) -> tuple[np.ndarray, ...]:
-    short = np.frombuffer(row["keys"], np.uint8).reshape(-1, 7)
-    keys = np.pad(short, ((0, 0), (0, 1))).view("<u8").ravel()
     runs = np.frombuffer(row["runs"], "<u4").astype(np.int64)
     doc, tag = np.frombuffer(row["docs"], np.int64), np.frombuffer(row["tags"], "<u2").astype(np.int64)
-    return keys, np.repeat(doc, runs), np.repeat(tag, runs), unpack_gaps(np.frombuffer(row["gaps"], np.uint8), runs)
+    return np.repeat(doc, runs), np.repeat(tag, runs), unpack_gaps(np.frombuffer(row["gaps"], np.uint8), runs)

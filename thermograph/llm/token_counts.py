@@ -72,15 +72,19 @@ def count_tokens(docs: DataFrame, spec: str, frequent: int = FREQUENT) -> DataFr
 
     texts = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     rows = (texts.mapInArrow(per_text, "doc_id long, n_bytes long, n_frequent long, rare array<struct<word:string,times:long>>")
-            .withColumn("row", F.monotonically_increasing_id())
-            .select("row", "doc_id", "n_bytes", "n_frequent", F.explode_outer("rare").alias("rare")))
-    # A text without rare pre-tokens gets a word of its own that matches nothing,
-    # so that such rows don't meet in one task.
-    rows = rows.select("row", "doc_id", "n_bytes", "n_frequent", "rare.times",
-                       F.coalesce("rare.word", F.concat(F.lit("\x00"), "row")).alias("word"))
-    return (rows.join(known.select("word", "pieces"), "word", "left").groupBy("row", "doc_id", "n_bytes", "n_frequent")
-            .agg(F.coalesce(F.sum(F.col("times") * F.col("pieces")), F.lit(0)).alias("n_rare"))
-            .select("doc_id", "n_bytes", (F.col("n_frequent") + F.col("n_rare")).alias("n_tokens")))
+            .withColumn("row", F.monotonically_increasing_id()))
+    # What belongs to the text as a whole travels once, with a word of its own that
+    # matches nothing and counts as one piece for each frequent token.
+    part = lambda word, times, doc_id, n_bytes: F.struct(
+        word.alias("word"), times.alias("times"), doc_id.alias("doc_id"), n_bytes.alias("n_bytes"))
+    none = F.lit(None).cast("long")
+    whole = part(F.concat(F.lit("\x00"), "row"), F.col("n_frequent"), F.col("doc_id"), F.col("n_bytes"))
+    parts = F.concat(F.array(whole), F.transform("rare", lambda x: part(x["word"], x["times"], none, none)))
+    return (rows.select("row", F.explode(parts).alias("part")).select("row", "part.*")
+            .join(known.select("word", "pieces"), "word", "left").groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"),
+                 F.sum(F.col("times") * F.coalesce("pieces", F.lit(1))).alias("n_tokens"))
+            .select("doc_id", "n_bytes", "n_tokens"))
 
 
 def _table(seen: Counter) -> pa.RecordBatch:

@@ -7,7 +7,7 @@ import numpy as np
 from helpers import documents, empty, odd, prose, words
 
 from thermograph.llm.repeats import repeated_passages
-from thermograph.llm.substrings import pack_gaps, remove_repeats, unpack_gaps
+from thermograph.llm.substrings import SLOTS, pack_gaps, place_in_groups, prefix_groups, remove_repeats, unpack_gaps
 
 
 def corpus():
@@ -45,6 +45,20 @@ def test_removal_matches_windows(spark):
             assert rows[i].text == " ".join(w for w, m in zip(own, marks, strict=True) if not m)
 
 
+def test_texts_after_a_frequent_line_stay_apart(spark):
+    docs = spark.range(400_000).selectExpr("id as doc_id", "concat('one line that often opens ', id, ' a b c d e f g') as text")
+    assert remove_repeats(docs).filter("n_removed > 0").count() == 0
+
+
+def test_suffixes_with_one_prefix_are_split():
+    keys = np.random.default_rng(3).integers(0, 1 << 64, 10_000, np.uint64)
+    counts = np.zeros(SLOTS, np.int64)
+    counts[7] = len(keys)
+    plan = (*prefix_groups(counts, 1000), np.maximum(-(-counts // 1000), 1))
+    same = np.full(len(keys), 7)
+    assert max(np.unique(place_in_groups(keys, same, same, plan), return_counts=True)[1]) < 1300
+
+
 def test_shared_passages_match_windows(spark):
     texts = corpus()
     found = defaultdict(set)

@@ -1,19 +1,17 @@
 """Remove passages that an earlier document already has.
 
 Every position of a document starts a suffix. Suffixes that share their first words
-meet in one group, and a group is read as a suffix tree: its inner nodes of ``size``
-words or more are the repeats. The leaves below such a node that belong to any but the first
-document (by id) mark words to remove; marks that touch add up to
-maximal repeats.
+meet in one group, where those with the same first ``size`` words are repeats. All but the
+ones of the first document (by id) mark words to remove; marks that overlap add up to
+longer repeats.
 
 Groups are prefixes of varying length: rare first words are taken together, and frequent ones
-are split by the words that follow, until a group holds about ``group_suffixes``
-suffixes and fits a task's memory. Of a passage that many documents share, a task passes on
-only its first document's copy.
+are split by the first five words, then by all ``size``, until a group holds about
+``group_suffixes`` suffixes and fits a task's memory. Of a passage that many documents share,
+a task passes on only its first document's copy.
 
-A suffix is one 64-bit number whose leading bits depend on its first two words only,
-the next on its first five and the last on all ``size``; sorting these numbers lays
-out the tree.
+Suffixes are compared by a 64-bit hash of all their ``size`` words. Shorter prefixes
+only settle the group.
 """
 
 from __future__ import annotations
@@ -29,22 +27,27 @@ from pyspark.sql import functions as F
 
 from thermograph.llm.words import WORD, pieces, window_hashes, word_hashes
 
-BRANCHES = (2, 5)  # words that the first and second 16 bits depend on
+BRANCHES = (2, 5)  # words of the prefixes that groups are made of
 SLOTS = 1 << 16
 GROUP_SUFFIXES = 3_000_000
 NO_ID = 1 << 62  # ids from here on stand for documents without one
 _PLACES = "chunk long, docs binary, tags binary, runs binary, gaps binary"
 
 
-def suffix_keys(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, text number and first word of every suffix of ``size`` words or more."""
+def suffix_keys(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
+    """Of every suffix of ``size`` words or more: the hash of those words, the slots of
+    its two shorter prefixes, its text's number and its first word."""
     words, bounds = word_hashes(texts)
     count = np.maximum(np.diff(bounds) - size + 1, 0)
     text = np.repeat(np.arange(len(count)), count)
     first = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    at, high = bounds[:-1][text] + first, np.uint64(48)
+    at = bounds[:-1][text] + first
     short, middle, full = (window_hashes(words, n)[at] if len(at) else np.zeros(0, np.uint64) for n in (*BRANCHES, size))
-    return short >> high << high | middle >> high << np.uint64(32) | full >> np.uint64(32), text, first
+    return full, _slot(short), _slot(middle), text, first
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(48)).astype(np.int64)
 
 
 def pack_gaps(values: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +96,14 @@ def prefix_groups(counts: np.ndarray, group_suffixes: int) -> tuple[np.ndarray,
     return first, parts
 
 
+def place_in_groups(keys: np.ndarray, short: np.ndarray, middle: np.ndarray, plan: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The group of each suffix. ``plan`` has what ``prefix_groups`` returns for the
+    slots of the shortest prefix, and the number of parts for those of the next."""
+    starts, parts, more = plan
+    group = starts[short] + middle * parts[short] // SLOTS
+    return group * SLOTS + np.where(parts[short] > 1, _slot(keys) * more[middle] // SLOTS, 0)
+
+
 def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
     """Drop the words of ``docs`` (doc_id, text) that lie in a run of ``size`` words
     which also starts in a document with a smaller id.
@@ -107,30 +118,30 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
                         content.bitwiseAND(0xFFFF).cast("int").alias("tag"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SLOTS, np.int64)
+        seen = np.zeros(2 * SLOTS, np.int64)
         for part in (p for b in batches for p in pieces(b, "text")):
-            seen += np.bincount((suffix_keys(part.column("text"), size)[0] >> np.uint64(48)).astype(np.int64), minlength=SLOTS)
+            _, short, middle, _, _ = suffix_keys(part.column("text"), size)
+            seen += np.concatenate([np.bincount(x, minlength=SLOTS) for x in (short, middle)])
         yield pa.record_batch({"slot": pa.array(np.flatnonzero(seen)), "n": pa.array(seen[seen > 0])})
 
     found = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(SLOTS, np.int64)
+    counts = np.zeros(2 * SLOTS, np.int64)
     counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    plan = docs.sparkSession.sparkContext.broadcast(prefix_groups(counts, group_suffixes))
+    plan = docs.sparkSession.sparkContext.broadcast((
+        *prefix_groups(counts[:SLOTS], group_suffixes), np.maximum(-(-counts[SLOTS:] // group_suffixes), 1)))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, parts = plan.value
         for part in (p for b in batches for p in pieces(b, "text")):
-            keys, text, first = suffix_keys(part.column("text"), size)
+            keys, short, middle, text, first = suffix_keys(part.column("text"), size)
             doc, tag = (part.column(c).to_numpy()[text] for c in ("doc", "tag"))
             later = _later(keys, doc)
-            slot = (keys >> np.uint64(48)).astype(np.int64)
-            group = starts[slot] + ((keys >> np.uint64(32)).astype(np.int64) % SLOTS * parts[slot]) // SLOTS
+            group = place_in_groups(keys, short, middle, plan.value)
             # What is settled here goes on as it is, in groups below zero.
             chunk = int.from_bytes(hashlib.blake2b(doc.tobytes() + tag.tobytes(), digest_size=7).digest())
             group[later] = -1 - chunk % 256
             order = np.argsort(group, kind="stable")
             cuts = np.flatnonzero(np.diff(group[order], prepend=group.min() - 1)) if len(order) else np.zeros(0, np.int64)
-            rows = [(int(group[i[0]]), _short(keys[i]), chunk, *_places(doc[i], tag[i], first[i]))
+            rows = [(int(group[i[0]]), keys[i].tobytes(), chunk, *_places(doc[i], tag[i], first[i]))
                     for i in np.split(order, cuts[1:]) if len(i)]
             yield _batch(rows, {"group": pa.int64(), "keys": pa.binary(), "chunk": pa.int64(), **_BLOBS})
 
@@ -138,7 +149,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
         moved = table.select(["chunk", *_BLOBS])
         if table["group"][0].as_py() < 0:
             return moved
-        keys = np.concatenate([_long(k.as_py()) for k in table["keys"]])
+        keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]])
         places = [_unpack(row) for row in moved.to_pylist()]
         doc, tag, first = (np.concatenate(x) for x in zip(*places, strict=True))
         ends = np.cumsum([len(x[0]) for x in places])
@@ -195,15 +206,6 @@ def _batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.record_batch({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
 
 
-def _short(keys: np.ndarray) -> bytes:
-    """Keys without their first byte, which the group settles well enough."""
-    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
-
-
-def _long(keys: bytes) -> np.ndarray:
-    return np.pad(np.frombuffer(keys, np.uint8).reshape(-1, 7), ((0, 0), (0, 1))).view("<u8").ravel()
-
-
 def _opens(doc: np.ndarray, tag: np.ndarray) -> np.ndarray:
     """Where another text begins."""
     return np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (tag[1:] != tag[:-1])]))

@@ -69,6 +69,22 @@ def test_shared_passages_match_windows(spark):
         assert found[i] == {k for k, m in enumerate(marks) if m}
 
 
+def test_frequent_lines_hide_no_longer_passage(spark):
+    rng = random.Random(8)
+    line = prose(rng, 40)
+    texts = [f"{prose(rng, 30)} {line} {prose(rng, 30)}" for _ in range(1500)]
+    for _ in range(30):  # two documents each that share words before the line, or after it
+        before, after = prose(rng, 15), prose(rng, 12)
+        texts += [f"{prose(rng, 20)} {before} {line} {prose(rng, 20)}" for _ in range(2)]
+        texts += [f"{prose(rng, 20)} {line} {after} {prose(rng, 20)}" for _ in range(2)]
+    rng.shuffle(texts)
+    expected = {(i, k) for i, _, marks in covered(texts, 50, lambda docs, i: len(docs) > 1) for k, m in enumerate(marks) if m}
+    assert len({i for i, _ in expected}) == 120
+    for block in (300_000, 100):
+        found = repeated_passages(documents(spark, texts), block_suffixes=block).collect()
+        assert {(r.doc_id, k) for r in found for k in range(r.first_word, r.first_word + r.n_words)} == expected
+
+
 def test_gaps_survive_packing():
     values, runs = np.array([0, 254, 255, 256, 3, 70_000, 0]), np.array([4, 2, 1])
     data, _ = pack_gaps(values, np.cumsum(runs) - runs)

@@ -2,14 +2,16 @@
 
 Only some suffixes are kept: those at minimisers, the positions whose next few words
 hash lowest within a stretch. The choice depends on the words alone, so two copies of a
-passage keep the same positions. Sorted by their words, copies become neighbours; each
-suffix is compared with the nearest ones of other documents, and the match is extended to
-the right and left word by word. Matches that overlap add up to whole passages.
+passage keep the same positions. Sorted by their words, copies become neighbours, and what
+a suffix has in common with its neighbours bounds what any other can share with it to the
+right. Within this bound, all windows of ``MIN_WORDS`` around a kept position are
+matched with those of every suffix that starts alike, so a line that thousands of documents
+have hides no longer passage. Windows that overlap add up to whole passages.
 
 A suffix carries 16-bit fingerprints of the words around it, enough for a passage of
 ``MIN_WORDS``; longer ones hold several kept positions. The sort is spread over tasks by
-ranges, which may cut a large group of copies anywhere; suffixes next to a cut are compared in
-a second, small step.
+ranges, which may cut a large group of suffixes anywhere; the windows of such a group are
+matched across its parts in a second step.
 """
 
 from __future__ import annotations
@@ -21,16 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograph.llm.words import pieces, window_hashes, word_hashes
+from thermograph.llm.words import mix, pieces, window_hashes, word_hashes
 
 MIN_WORDS = 50
 ANCHOR = 8  # words that decide about a position
 STRETCH = 30  # one position is kept in each run of so many
 LEFT, RIGHT = STRETCH - 1, MIN_WORDS - ANCHOR
 NO_ID = 1 << 62  # ids from here on stand for documents without one
-NEARBY = 6  # documents before and after that a suffix is compared with
-EDGE = 32  # suffixes at either end of a sorted part that are compared again
+BLOCK_SUFFIXES = 300_000  # sorted suffixes that a task compares at once
 _SUFFIX = "suffix binary, before binary, doc long, at int"
+_MATCH = "doc long, start long, stop long, other long, window long"
+_FACTORS = mix(np.arange(1, LEFT + RIGHT + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def minimisers(anchors: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -81,57 +84,84 @@ def _leading(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return differs.argmax(axis=1)
 
 
-def neighbour_matches(part: pa.Table) -> pa.RecordBatch:
-    """Matches of ``MIN_WORDS`` or more between sorted suffixes and those nearby."""
-    part = part.combine_chunks()
+def _anchors(table: pa.Table) -> np.ndarray:
+    return _matrix(table["suffix"].chunk(0), 8 + 2 * RIGHT)[:, :8].copy().view(">u8").ravel().astype(np.uint64)
+
+
+def shared_windows(part: pa.Table, cut: list[int]) -> Iterator[pa.RecordBatch]:
+    """Matches of ``MIN_WORDS`` or more between sorted suffixes.
+
+    Suffixes that start with an anchor in ``cut`` have others like them elsewhere. Their
+    windows are returned too: those without a match with their place, and of the others
+    the two smallest documents.
+    """
     suffix, before = (_matrix(part[c].chunk(0), w) for c, w in (("suffix", 8 + 2 * RIGHT), ("before", 2 * LEFT)))
-    anchor, after, left = suffix[:, :8].copy().view(">u8").ravel(), suffix[:, 8:].copy().view(">u2"), before.copy().view(">u2")
-    doc, at, n = part["doc"].to_numpy(), part["at"].to_numpy(), len(part)
-    opens = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
-    run = np.cumsum(np.isin(np.arange(n), opens, assume_unique=True)) - 1
-    closes = np.append(opens[1:], n) - 1
-    best, lead, partner = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
-    for step in (*range(-NEARBY, 0), *range(1, NEARBY + 1)):
-        other = run + step
-        here = np.flatnonzero((other >= 0) & (other < len(opens)))
-        there = (closes if step < 0 else opens)[other[here]]
-        same = (anchor[here] == anchor[there]) & (doc[here] != doc[there])
-        here, there = here[same], there[same]
-        to_left = _leading(left[here], left[there])
-        length = ANCHOR + to_left + _leading(after[here], after[there])
-        better = length > best[here]
-        here, there = here[better], there[better]
-        best[here], lead[here], partner[here] = length[better], to_left[better], doc[there]
-    found = best >= MIN_WORDS
-    start = (at - lead)[found]
-    return pa.record_batch({"doc": pa.array(doc[found]), "start": pa.array(start), "stop": pa.array(start + best[found]),
-                            "other": pa.array(partner[found])})
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within a sorted part, and the suffixes at its ends as they are."""
-    edge, held = [], None
+    anchor, after, left = _anchors(part), suffix[:, 8:].copy().view(">u2"), before.copy().view(">u2")
+    doc, at, loose = part["doc"].to_numpy(), part["at"].to_numpy().astype(np.int64), np.isin(anchor, np.array(cut, np.uint64))
+    common = np.where(anchor[1:] == anchor[:-1], _leading(after[1:], after[:-1]), -1)
+    ends = np.where(loose[[0, -1]], _leading(after[[0, -1]], after[[0, -1]]), -1)  # neighbours not seen here
+    reach, room = np.maximum(np.append(ends[0], common), np.append(common, ends[1])), _leading(left, left)
+    some = np.flatnonzero(reach + room >= RIGHT)
+    anchor, after, left, doc, at, loose, reach, room = (x[some] for x in (anchor, after, left, doc, at, loose, reach, room))
+
+    key, none = anchor.copy(), np.iinfo(np.int64).max
+    for k in range(RIGHT):
+        key += after[:, k].astype(np.uint64) * _FACTORS[LEFT + k]
+    least, most, partner = np.full(len(some), LEFT + 1), np.full(len(some), -1), np.full(len(some), none)
+    for lead in range(LEFT + 1):  # words of the window before the kept position
+        if lead:
+            key += left[:, lead - 1].astype(np.uint64) * _FACTORS[lead - 1]
+            key -= after[:, RIGHT - lead].astype(np.uint64) * _FACTORS[LEFT + RIGHT - lead]
+        here = np.flatnonzero((room >= lead) & (reach >= RIGHT - lead))
+        if not len(here):
+            continue
+        here = here[np.argsort(key[here])]
+        window, own = key[here], doc[here]
+        opens = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
+        group = np.repeat(np.arange(len(opens)), np.diff(opens, append=len(here)))
+        low = np.minimum.reduceat(own, opens)
+        second = np.minimum.reduceat(np.where(own == low[group], none, own), opens)
+        other = np.where(own == low[group], second[group], low[group])
+        hit = other != none
+        found = here[hit]
+        least[found], most[found] = np.minimum(least[found], lead), lead
+        partner[found] = np.minimum(partner[found], other[hit])
+        asks, known = np.flatnonzero(loose[here] & ~hit), np.flatnonzero(loose[here[opens]] & (second != none))
+        if len(asks) + len(known):
+            yield _rows(np.concatenate([own[asks], low[known], second[known]]),
+                        pa.array(np.append(at[here[asks]] - lead, np.zeros(2 * len(known), np.int64)),
+                                 mask=np.arange(len(asks) + 2 * len(known)) >= len(asks)),
+                        window=np.concatenate([window[asks], *2 * [window[opens[known]]]]).view(np.int64))
+    hit = most >= 0
+    yield _rows(doc[hit], at[hit] - most[hit], stop=at[hit] - least[hit] + MIN_WORDS, other=partner[hit])
+
+
+def _rows(doc: np.ndarray, start: np.ndarray | pa.Array, **more: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"doc": pa.array(doc), "start": pa.array(start), **{
+        name: pa.array(more[name]) if name in more else pa.nulls(len(doc), pa.int64()) for name in ("stop", "other", "window")}})
+
+
+def _compare(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
+    """Matches within a sorted part, read in blocks that end between anchors if they can."""
+    held, cut = [], []
     for batch in (b for b in batches if b.num_rows):
-        table = pa.Table.from_batches([batch])
-        if held is None:
-            edge.append(table.slice(0, EDGE))
-        else:
-            table = pa.concat_tables([held, table])
-        held = table.slice(max(0, len(table) - EDGE))
-        yield _row(neighbour_matches(table), None)
-    if held is not None:
-        yield _row(None, pa.concat_tables([*edge, held]).combine_chunks().to_batches()[0])
-
-
-def _row(matches: pa.RecordBatch | None, ends: pa.RecordBatch | None) -> pa.RecordBatch:
-    rows = matches if ends is None else ends
-    fields = {"doc": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "other": pa.int64(),
-              "suffix": pa.binary(), "before": pa.binary(), "at": pa.int32()}
-    return pa.record_batch({name: rows.column(name).cast(kind) if name in rows.schema.names else pa.nulls(len(rows), kind)
-                            for name, kind in fields.items()})
-
-
-def repeated_passages(docs: DataFrame) -> DataFrame:
+        held.append(batch)
+        cut = cut or [int(_anchors(pa.Table.from_batches([batch]))[0])]
+        if sum(b.num_rows for b in held) >= block:
+            table = pa.Table.from_batches(held).combine_chunks()
+            anchors = _anchors(table)
+            end = int(np.searchsorted(anchors, anchors[-1]))
+            if not end:
+                cut.append(int(anchors[-1]))
+                end = len(table)
+            yield from shared_windows(table.slice(0, end), cut)
+            held = table.slice(end).to_batches()
+    if held:
+        table = pa.Table.from_batches(held).combine_chunks()
+        yield from shared_windows(table, [*cut, int(_anchors(table)[-1])])
+
+
+def repeated_passages(docs: DataFrame, block_suffixes: int = BLOCK_SUFFIXES) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) of 50 words or more that another document has too.
 
     Returns a row per passage: doc_id, first_word (from 0), n_words and shared_with
@@ -142,12 +172,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     doc = F.coalesce("doc_id", F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 3))
     compared = (docs.select(doc.alias("doc"), "text").mapInArrow(_suffixes, _SUFFIX)
                 .repartitionByRange("suffix", "doc").sortWithinPartitions("suffix", "doc", "at")
-                .mapInArrow(_compare, "doc long, start long, stop long, other long, suffix binary, before binary, at int")
+                .mapInArrow(lambda batches: _compare(batches, block_suffixes), _MATCH)
                 .checkpoint())
-    # A few suffixes for each part of the sort.
-    ends = (compared.filter("suffix is not null").select("suffix", "before", "doc", "at")
-            .repartition(1).sortWithinPartitions("suffix", "doc", "at").mapInArrow(_compare, compared.schema))
-    matches = compared.union(ends).filter("stop is not null").select("doc", "start", "stop", "other")
+    # Each part of a group that was cut has at most two documents for a window.
+    having = F.collect_set("doc").over(Window.partitionBy("window"))
+    late = (compared.filter("window is not null").withColumn("other", F.array_min(F.array_remove(having, F.col("doc"))))
+            .filter("start is not null and other is not null")
+            .select("doc", "start", (F.col("start") + MIN_WORDS).alias("stop"), "other"))
+    matches = compared.filter("window is null").select("doc", "start", "stop", "other").union(late)
     order = Window.partitionBy("doc").orderBy("start", "stop")
     reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
     shown = lambda c: F.when(F.col(c) < NO_ID, F.col(c))

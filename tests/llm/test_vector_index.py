@@ -44,3 +44,11 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0], 0), (0, [1.0, 2.0], 0), (1, [3.0, 4.0], 0)], KIND)
     assert [tuple(r) for r in nearest_neighbours(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11.0)]
     assert nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_small_tables_fill_all_ranks(spark):
+    rng = np.random.default_rng(4)
+    for n in (10, 25):
+        table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rng.normal(size=(n, 8)))], KIND)
+        found = nearest_neighbours(table, F.col("vec_id") < 5).groupBy("query_id").count().collect()
+        assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(5), min(20, n - 1))

@@ -124,7 +124,7 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 20, settings:
     # Small cells share a slot; a large one fills several of its own.
     first = (np.cumsum(np.where(parts > 1, parts * settings.slot_vectors, counts)) - 1).clip(0) // settings.slot_vectors - parts + 1
     first = first.clip(0)
-    wanted = int(np.ceil(settings.visit * counts.sum()))
+    wanted = max(int(np.ceil(settings.visit * counts.sum())), k + 1)  # its own vector is among them
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The slots that each query visits, with its cells in them."""

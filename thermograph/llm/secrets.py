@@ -38,11 +38,15 @@ RANDOM_CLASSES = (
     RandomStrings(r"(?<![A-Za-z0-9])(?=[A-F]*[0-9])(?=[0-9]*[A-F])[0-9A-F]{24,}(?![A-Za-z0-9])", 24, 3.0),
     RandomStrings(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9a-z+/_-]*[A-Z])(?=[0-9A-Z+/_-]*[a-z])"
                   r"[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])", 20, 3.8),
+    # Strings of one case; 99 of 100 random ones reach these limits.
+    RandomStrings(r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}(?![A-Za-z0-9])", 20, 3.4),
+    RandomStrings(r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{24,}(?![A-Za-z0-9])", 24, 3.5),
 )
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"  # UUIDs
     r"|example|sample|placeholder|x{6}|0{8}|123456789"  # values that stand for a secret
     r"|^[a-z]+([/_-][a-z]+)*[/_-]?[0-9]{1,8}$"  # numbered paths and names
+    r"|(?-i:^[a-z]*[0-9]{2,8}[a-z]*$)"  # words run together around a number
 )
 
 

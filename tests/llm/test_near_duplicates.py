@@ -60,3 +60,12 @@ def test_one_of_each_stays(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(5, 3), (7, 7)], "a long, b long")
     assert dict(map(tuple, components(links).collect())) == {**{i: 10 for i in range(10, 61)}, 5: 3, 3: 3}
+
+
+def test_one_of_each_group_stays_without_ids(spark):
+    rng = random.Random(12)
+    texts = [prose(rng, 80) for _ in range(3)]
+    rows = [(i, text + end) for i, text in zip((None, 7, None), texts, strict=True) for end in ("", " x", " y")]
+    rows.append((9, texts[2]))
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, texts.index(next(t for t in texts if r.text.startswith(t)))) for r in kept) == [(0, 0), (7, 1), (9, 2)]

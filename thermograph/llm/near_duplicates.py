@@ -133,6 +133,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75) -> DataFrame
     no row that has one. A null or wordless text has no shingles and links with
     nothing. Rows that share an id are grouped by their own texts.
     """
+    return (_rooted(docs, threshold)
+            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def _rooted(docs: DataFrame, threshold: float) -> DataFrame:
+    """Each row with the root and the smallest id of its group; both are null without shingles."""
     known = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         _sketch, "doc_id long, text_hash long, n_shingles long, node long, small array<long>").checkpoint()
     nodes = known.filter("n_shingles > 0").groupBy("node", "n_shingles", "small").agg(F.min("doc_id").alias("first_id"))
@@ -175,18 +182,19 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75) -> DataFrame
 
     ids = nodes.join(groups, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first_id")
     smallest = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_node = ids.join(smallest, "root").select("node", "component_id")
-    return (known.select("doc_id", "text_hash", "n_shingles", "node").join(of_node, "node", "left")
-            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    of_node = ids.join(smallest, "root").select("node", "root", "component_id")
+    return known.select("doc_id", "text_hash", "n_shingles", "node").join(of_node, "node", "left")
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.75) -> DataFrame:
     """The rows of ``docs`` (doc_id, text and any other columns) without near copies:
-    of each group the document with the smallest id stays, and of repeated rows one."""
+    of each group the document with the smallest id stays, and of repeated rows one.
+    Where ids are missing or shared, the hash of the text decides."""
     of = lambda name: F.col(f"_{name}")
-    chosen = (near_duplicate_groups(docs, threshold).filter("kept").groupBy("doc_id", "text_hash")
-              .agg(F.count("*").alias("copies")).toDF("_doc_id", "_text_hash", "_copies"))
+    rows = _rooted(docs, threshold).groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "copies")).alias("first")
+    chosen = (rows.filter("root is not null").groupBy("root").agg(first).select("first.doc_id", "first.text_hash", "first.copies")
+              .union(rows.filter("root is null").select("doc_id", "text_hash", "copies")).toDF("_doc_id", "_text_hash", "_copies"))
     kept = docs.join(chosen, docs["doc_id"].eqNullSafe(of("doc_id")) & (F.xxhash64(docs["text"]) == of("text_hash")))
     single = kept.filter(of("copies") == 1).select(*(docs[c] for c in docs.columns))
     repeated = kept.filter(of("copies") > 1).select(*(docs[c] for c in docs.columns))

@@ -33,7 +33,7 @@ CELLS = 1 << 19  # symbols merged side by side
 _NONE = 1 << 62
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """A printable character for each byte: itself where it is printable Latin-1,
     else the next free one from 256 on."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -98,8 +98,8 @@ class BpeTokenizer:
     def __init__(self, spec: str):
         tokenizer = json.loads(spec)
         model, vocab = tokenizer["model"], tokenizer["model"]["vocab"]
-        self._inner = np.array([vocab[c] for c in _byte_symbols()])
-        self._last = np.array([vocab[c + model["end_of_word_suffix"]] for c in _byte_symbols()])
+        self._inner = np.array([vocab[c] for c in byte_symbols()])
+        self._last = np.array([vocab[c + model["end_of_word_suffix"]] for c in byte_symbols()])
         self._merges = Merges([(vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"]])
         self._special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self._tokens = {i: t for t, i in chain(vocab.items(), self._special.items())}
@@ -188,9 +188,14 @@ def decoder(df: DataFrame, spec: str):
     return decode
 
 
+def vocabulary_path(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def read_spec(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """Text of a vocabulary file; the folder defaults to ``TOKENIZER_DIR``."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+    with open(vocabulary_path(name, folder), encoding="utf-8") as f:
         return f.read()
 
 

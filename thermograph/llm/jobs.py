@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm.bpe import decoder, encoder, read_spec
+from thermograph.llm.alignment import align_tokenizers
+from thermograph.llm.bpe import decoder, encoder, read_spec, vocabulary_path
+from thermograph.llm.infilling import fill_in_middle, restore
+from thermograph.llm.lines import drop_frequent_lines
 from thermograph.llm.mixing import mix_sources
 from thermograph.llm.near_duplicates import near_duplicate_groups
 from thermograph.llm.quality import judge, measure
@@ -106,3 +109,30 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by id."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with checksums of the
+    rearranged text and of the text restored from it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    made = fill_in_middle(docs, F.col("doc_id").cast("string")).select("doc_id", "infilling.*")
+    checksum = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", checksum(F.col("output")).alias("output_sha256"),
+                       checksum(restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def frequent_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document go because many documents have them, with a
+    checksum of the text that stays."""
+    left = drop_frequent_lines(read_table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary relate in every
+    document, with a checksum of the groups between common token ends."""
+    with open(vocabulary_path("piece_bpe_32k.model"), "rb") as model:
+        aligned = align_tokenizers(read_table(spark, tables_dir, "documents"), read_spec("byte_bpe_50k.json"),
+                                   model.read(), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.col("groups").alias("groups_sha256"), "n_group_links")

@@ -56,6 +56,7 @@ def expected(texts, libraries):
     for text in texts:
         whole = f" {text}".encode()
         e = a.encode(f" {text or ''}", add_special_tokens=False)
+        a_ids = e.ids
         a_tokens = [bytes(byte_of[c] for c in t) if t != "<|endoftext|>" else t.encode() for t in e.tokens]
         b_ids = b.encode(text or "")
         b_tokens = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode()
@@ -64,13 +65,13 @@ def expected(texts, libraries):
             found.append(None)
             continue
         (a_at, a_ends), (b_at, b_ends) = owners(a_tokens), owners(b_tokens)
-        links = Counter((e.ids[i], b_ids[j]) for i, j in set(zip(a_at, b_at)))
+        links = Counter((a_ids[i], b_ids[j]) for i, j in set(zip(a_at, b_at)))
         groups, start = [], 0
         for end in sorted(a_ends & b_ends):
-            own = [",".join(str(ids[i]) for i in sorted(set(at[start:end]))) for ids, at in ((e.ids, a_at), (b_ids, b_at))]
+            own = [",".join(str(ids[i]) for i in sorted(set(at[start:end]))) for ids, at in ((a_ids, a_at), (b_ids, b_at))]
             groups.append("|".join(own))
             start = end
-        found.append((len(e.ids), len(b_ids), groups, links))
+        found.append((len(a_ids), len(b_ids), groups, links))
     counts = Counter(pair for f in found if f for pair in f[3])
     best = Counter()
     for (i, _), n in counts.items():
@@ -97,13 +98,13 @@ def test_job_matches_a_walk_over_bytes(spark, scratch_dir, libraries):
     rng = random.Random(6)
     texts = [prose(rng, rng.randrange(80)) for _ in range(60)]
     texts += ["The quick brown fox\n\njumps  over", "naïve café – résumé", "漢字 and 😀", "<|endoftext|> <s> </s> <unk> <0x0A>",
-              " leading", "trailing ", "\t\ttabs\r\n", "a" * 3000, "▁ is not a space", "é", None, "", " ", "1234567890 " * 400]
+              " leading", "trailing ", "\t\ttabs\r\n", "a" * 3000, "▁ is not a space", "é", None, "", " ", "1234567890 " * 400, "a" + " " * 1_000_000 + "b"]
     texts += texts[:5]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).write.parquet(
         f"{scratch_dir}/documents.parquet")
     rows = {r.doc_id: tuple(r)[1:8] for r in aligned_tokenizers(spark, scratch_dir).collect()}
     for i, want in enumerate(expected(texts, libraries)):
-        assert rows[i] == want, texts[i]
+        assert rows[i] == want, (i, (texts[i] or "")[:50])
 
 
 def test_odd_rows_and_empty_tables(spark, scratch_dir):

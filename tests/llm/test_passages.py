@@ -45,6 +45,16 @@ def test_removal_matches_windows(spark):
             assert rows[i].text == " ".join(w for w, m in zip(own, marks, strict=True) if not m)
 
 
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    rng = random.Random(1)
+    line, texts = prose(rng, 20), []
+    while len(texts) < 600:  # so many that some agree in 16 bits of their hashes
+        texts.append(f"{prose(rng, rng.randrange(40))} {line} end")
+    rows = [(1, line), *((2, t) for t in texts), (2, texts[0])]
+    left = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in left) == sorted([line, *(t.replace(line + " ", "").strip() for _, t in rows[1:])])
+
+
 def test_texts_after_a_frequent_line_stay_apart(spark):
     docs = spark.range(400_000).selectExpr("id as doc_id", "concat('one line that often opens ', id, ' a b c d e f g') as text")
     assert remove_repeats(docs).filter("n_removed > 0").count() == 0

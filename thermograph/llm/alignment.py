@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,8 +23,11 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from thermograph.llm.bpe import byte_symbols
 from thermograph.llm.words import pieces
@@ -93,7 +96,7 @@ class Alignment:
     def groups(self) -> tuple[Incidence, Incidence]:
         """Which tokens of A, and of B, are in which group."""
         a, b = np.cumsum(self.a_lengths), np.cumsum(self.b_lengths)
-        cuts = np.intersect1d(a, b)
+        cuts = a[np.append(b, 0)[np.searchsorted(b, a)] == a]
         return tuple(Incidence(np.arange(len(ends) + 1), np.searchsorted(cuts, ends), len(cuts)) for ends in (a, b))
 
     def group_links(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -107,27 +110,33 @@ class Alignment:
         return a.row_work(b.transposed)
 
 
+# How byte-level vocabularies cut a text before they merge.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+LONG_GAP = 50_000  # white space of this length takes another encoder
+_GAP = re.compile(rf"(?<!\s)\s{{{LONG_GAP}}}")
+
+
 class TokenizerPair:
-    """Two tokenizers, from the text of a byte-level BPE file of the ``tokenizers``
-    library (A) and the content of a ``sentencepiece`` model (B)."""
+    """Two tokenizers, from the text of a byte-level BPE file in the ``tokenizers``
+    format whose ids rise with the merges (A), and the content of a ``sentencepiece``
+    model (B)."""
 
     def __init__(self, a_spec: str, b_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-        import sentencepiece
-        from tokenizers import Tokenizer
-
-        self._a = Tokenizer.from_str(a_spec)
-        self._a.encode_special_tokens = True
-        self._a.no_truncation()
-        self._a.no_padding()
-        self._b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         spec = json.loads(a_spec)
+        vocab = spec["model"]["vocab"]
+        merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level vocabulary don't rise with its merges")
+        self._b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         value = {c: b for b, c in enumerate(byte_symbols())}
         self.a_bytes = [b""] * (1 + max([*spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"])]))
         for token, i in spec["model"]["vocab"].items():
             self.a_bytes[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
-        for token in spec["added_tokens"]:
-            self.a_bytes[token["id"]] = token["content"].encode()
+        added = {t["id"] for t in spec["added_tokens"]}
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in added}
+        self._spec = a_spec
+        self._a = tiktoken.Encoding("a", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         b_ids = range(self._b.get_piece_size())
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in ((i, self._b.id_to_piece(i)) for i in b_ids)]
@@ -137,11 +146,25 @@ class TokenizerPair:
         self._shown = [n + sign for sign in ("", ",", "|", ";") for n in names]
         self._names = len(names)
 
+    @cached_property
+    def _patient(self) -> Tokenizer:
+        """A slower encoder for A, which copes with white space of any length."""
+        tokenizer = Tokenizer.from_str(self._spec)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _encode_a(self, text: str) -> list[int]:
+        if len(text) > LONG_GAP and _GAP.search(text):
+            return self._patient.encode(text, add_special_tokens=False).ids
+        return self._a.encode_ordinary(text)
+
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of A and B for each text behind a space. Texts that are null or empty, or
         that the tokens of A or B don't spell out exactly, have none."""
         texts = [t or "" for t in texts]
-        a_ids = [e.ids for e in self._a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        a_ids = [self._encode_a(" " + t) for t in texts]
         b_ids = self._b.encode(texts, num_threads=1)
         for text, a, b in zip(texts, a_ids, b_ids, strict=True):
             whole = b" " + text.encode()

@@ -142,14 +142,17 @@ def _rooted(docs: DataFrame, threshold: float) -> DataFrame:
     """Each row with the root and the smallest id of its group; both are null without shingles."""
     known = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         _sketch, "doc_id long, text_hash long, n_shingles long, node long, small array<long>").checkpoint()
-    nodes = known.filter("n_shingles > 0").groupBy("node", "n_shingles", "small").agg(F.min("doc_id").alias("first_id"))
+    nodes = known.filter("n_shingles > 0").groupBy("node", "n_shingles", "small").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")).alias("first"))
+    nodes = nodes.select("node", "n_shingles", "small", F.col("first.doc_id").alias("first_id"),
+                         F.col("first.text_hash").alias("first_text"))
 
     # Table keys, only from small hashes that more than one node has.
     halves = nodes.select("node", F.explode("small").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
     half_keys = (halves.join(shared, "half", "left_semi").groupBy("node").agg(F.collect_list("half").alias("halves"))
-                 .join(nodes.select("node", "small", "n_shingles", "first_id"), "node")
-                 .select("node", "n_shingles", "first_id",
+                 .join(nodes.select("node", "small", "n_shingles", "first_id", "first_text"), "node")
+                 .select("node", "n_shingles", "first_id", "first_text",
                          F.array_intersect(F.slice("small", 1, SIDE), "halves").alias("left"),
                          F.array_intersect(F.slice("small", SIDE + 1, SIDE), "halves").alias("right"))
                  .filter("size(left) > 0 and size(right) > 0").checkpoint())
@@ -165,8 +168,10 @@ def _rooted(docs: DataFrame, threshold: float) -> DataFrame:
              .groupBy("a", F.col("node").alias("b")).agg(F.count("*").alias("n")).checkpoint())
 
     candidates = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    ids = half_keys.join(candidates, "node", "left_semi").select("node", F.col("first_id").alias("doc_id"))
-    sets = (docs.select("doc_id", "text").join(ids, docs.doc_id.eqNullSafe(ids.doc_id)).select("node", "text")
+    ids = half_keys.join(candidates, "node", "left_semi").select("node", "first_id", "first_text")
+    # An id can be missing or shared: a row is known by its text as well.
+    own = docs["doc_id"].eqNullSafe(F.col("first_id")) & (F.xxhash64(docs["text"]) == F.col("first_text"))
+    sets = (docs.select("doc_id", "text").join(ids, own).select("node", "text")
             .mapInArrow(_full_sets, "node long, shingles binary").checkpoint())
 
     first = pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")

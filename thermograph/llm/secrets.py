@@ -12,6 +12,7 @@ Everything is column expressions over built-in functions.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -65,25 +66,46 @@ def _matches(text: Column, pattern: str, kind: int, keep) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["found"]).otherwise(F.array().cast(SPAN_TYPE))
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def highest_entropy(value: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits a character, of any ``window``
-    consecutive characters; of the whole if it is shorter."""
-    chars = F.split(value, "")
-    width = F.least(F.lit(window), F.length(value))
-    weigh = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
-    count = lambda among, char: F.size(F.filter(among, lambda x: x == char)).cast("double")
-    first = F.slice(chars, 1, width)
-    opening = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda s, x: s + weigh(count(first, x)))
-
-    def slide(seen: Column, at: Column) -> Column:
-        inner = F.slice(chars, at - width + 1, width - 1)  # what both windows hold
-        leaves, enters = count(inner, F.get(chars, at - width - 1)), count(inner, F.get(chars, at - 1))
-        total = seen["sum"] - weigh(leaves + 1) + weigh(leaves) - weigh(enters) + weigh(enters + 1)
-        return F.struct(total.alias("sum"), F.least(seen["least"], total).alias("least"))
-
-    steps = F.when(F.length(value) > width, F.sequence(width + 1, F.length(value))).otherwise(F.array().cast("array<int>"))
-    least = F.aggregate(steps, F.struct(opening.alias("sum"), opening.alias("least")), slide)["least"]
-    return F.log2(width.cast("double")) - least / width
+    (255 at most) consecutive characters; of the whole if it is shorter.
+
+    Characters go by their places in the string's alphabet. Their counts in the window are
+    the characters of a second string, in which each step of the window changes two.
+    """
+    weight = lambda n: n * math.log2(n) if n else 0.0
+    gains = F.array(*[F.lit(weight(n + 1) - weight(n)) for n in range(window)])
+
+    def least_weight(codes: Column, alphabet: Column) -> Column:
+        width = F.least(F.lit(window), F.size(codes))
+        # A positive number enters the window, a negative one leaves it.
+        moves = F.flatten(F.transform(codes, lambda c, i: F.when(
+            i >= width, F.array(-F.get(codes, i - width), c)).otherwise(F.array(c))))
+        start = F.struct(F.repeat(F.lit("\0"), F.size(alphabet)).alias("counts"), F.lit(0.0).alias("sum"),
+                         F.lit(0).alias("entered"), F.lit(float("inf")).alias("least"))
+
+        def move(seen: Column, code: Column) -> Column:
+            place, enters = F.abs(code), code > 0
+            count = F.ascii(F.substring(seen["counts"], place, F.lit(1)))
+            total = seen["sum"] + F.when(enters, F.get(gains, count)).otherwise(-F.get(gains, count - 1))
+            entered = seen["entered"] + enters.cast("int")
+            return F.struct(
+                F.overlay(seen["counts"], F.chr(count + F.when(enters, 1).otherwise(-1)), place, F.lit(1)).alias("counts"),
+                total.alias("sum"), entered.alias("entered"),
+                F.when(enters & (entered >= width), F.least(seen["least"], total)).otherwise(seen["least"]).alias("least"))
+
+        return F.log2(width.cast("double")) - F.aggregate(moves, start, move)["least"] / width
+
+    def by_alphabet(chars: Column) -> Column:
+        return _bound(F.array_distinct(chars), lambda alphabet: _bound(
+            F.transform(chars, lambda c: F.array_position(alphabet, c).cast("int")), lambda codes: least_weight(codes, alphabet)))
+
+    return _bound(F.split(value, ""), by_alphabet)
 
 
 def secret_spans(text: Column, classes: tuple[RandomStrings, ...] = RANDOM_CLASSES, allowed: str = ALLOWED) -> Column:

@@ -115,7 +115,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
     """
     content = F.xxhash64(F.coalesce("text", F.lit("")))
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID) + F.shiftrightunsigned(content, 3)).alias("doc"),
-                        content.bitwiseAND(0xFFFF).cast("int").alias("tag"))
+                        content.alias("content"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(2 * SLOTS, np.int64)
@@ -131,18 +131,20 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
         *prefix_groups(counts[:SLOTS], group_suffixes), np.maximum(-(-counts[SLOTS:] // group_suffixes), 1)))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in pieces(b, "text")):
+        for part in (p.slice(i, SLOTS) for b in batches for p in pieces(b, "text") for i in range(0, len(p), SLOTS)):
             keys, short, middle, text, first = suffix_keys(part.column("text"), size)
-            doc, tag = (part.column(c).to_numpy()[text] for c in ("doc", "tag"))
+            docs, contents = (part.column(c).to_numpy().tobytes() for c in ("doc", "content"))
+            doc, tag = part.column("doc").to_numpy()[text], text
             later = _later(keys, doc)
             group = place_in_groups(keys, short, middle, plan.value)
-            # What is settled here goes on as it is, in groups below zero.
-            chunk = int.from_bytes(hashlib.blake2b(doc.tobytes() + tag.tobytes(), digest_size=7).digest())
-            group[later] = -1 - chunk % 256
+            # What is settled here goes on as it is, in groups below zero, and so do the texts' ids.
+            chunk = int.from_bytes(hashlib.blake2b(docs + contents, digest_size=7).digest())
+            group[later] = settled = -1 - chunk % 256
             order = np.argsort(group, kind="stable")
             cuts = np.flatnonzero(np.diff(group[order], prepend=group.min() - 1)) if len(order) else np.zeros(0, np.int64)
             rows = [(int(group[i[0]]), keys[i].tobytes(), chunk, *_places(doc[i], tag[i], first[i]))
                     for i in np.split(order, cuts[1:]) if len(i)]
+            rows.append((settled, b"", chunk, docs, contents, b"", b""))
             yield _batch(rows, {"group": pa.int64(), "keys": pa.binary(), "chunk": pa.int64(), **_BLOBS})
 
     def search(table: pa.Table) -> pa.Table:
@@ -162,18 +164,23 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
 
     def collect(table: pa.Table) -> pa.Table:
         """All marks of the texts that were read together, a row for each text."""
-        doc, tag, first = (np.concatenate(x) for x in zip(*map(_unpack, table.to_pylist()), strict=True))
-        order = np.lexsort((first, tag, doc))
-        doc, tag, first = doc[order], tag[order], first[order]
-        opens = _opens(doc, tag)
-        rows = [(int(doc[i]), int(tag[i]), pack_gaps(own, np.zeros(1, np.int64))[0].tobytes())
-                for i, own in zip(opens, np.split(first, opens[1:]), strict=True)]
-        return pa.Table.from_batches([_batch(rows, {"doc": pa.int64(), "tag": pa.int32(), "marks": pa.binary()})])
+        rows, columns = table.to_pylist(), {"doc": pa.int64(), "content": pa.int64(), "marks": pa.binary()}
+        texts = next(r for r in rows if not r["runs"])
+        marked = [_unpack(r) for r in rows if r["runs"]]
+        if not marked:
+            return pa.Table.from_batches([_batch([], columns)])
+        _, text, first = (np.concatenate(x) for x in zip(*marked, strict=True))
+        order = np.lexsort((first, text))
+        text, first = text[order], first[order]
+        opens = np.flatnonzero(np.diff(text, prepend=-1))
+        doc, content = (np.frombuffer(texts[c], np.int64)[text[opens]].tolist() for c in ("docs", "tags"))
+        return pa.Table.from_batches([_batch(list(zip(doc, content, (
+            pack_gaps(own, np.zeros(1, np.int64))[0].tobytes() for own in np.split(first, opens[1:])), strict=True)), columns)])
 
     marks = (keyed.mapInArrow(split, "group long, keys binary, " + _PLACES)
              .groupBy("group").applyInArrow(search, _PLACES)
-             .groupBy("chunk").applyInArrow(collect, "doc long, tag int, marks binary")
-             .groupBy("doc", "tag").agg(F.max("marks").alias("marks")))  # repeated rows have the same marks
+             .groupBy("chunk").applyInArrow(collect, "doc long, content long, marks binary")
+             .groupBy("doc", "content").agg(F.max("marks").alias("marks")))  # repeated rows have the same marks
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word = re.compile(WORD)
@@ -195,7 +202,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, group_suffixes: int = GROUP_
             yield pa.record_batch([part.column("doc_id"), *(pa.array(c, t) for c, t in zip(
                 zip(*out, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True))], ["doc_id", "n_words", "n_removed", "text"])
 
-    return (keyed.join(marks, ["doc", "tag"], "left").select("doc_id", "text", "marks")
+    return (keyed.join(marks, ["doc", "content"], "left").select("doc_id", "text", "marks")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string"))
 
 
@@ -212,8 +219,8 @@ def _opens(doc: np.ndarray, tag: np.ndarray) -> np.ndarray:
 
 
 def _places(doc: np.ndarray, tag: np.ndarray, first: np.ndarray) -> tuple[bytes, ...]:
-    """Places of suffixes in the order of the texts: a text's id and tag once, and
-    its suffixes' first words as steps."""
+    """Places of suffixes in the order of the texts: a text's id and its number in the chunk
+    once, and its suffixes' first words as steps."""
     opens = _opens(doc, tag)
     return (doc[opens].tobytes(), tag[opens].astype("<u2").tobytes(),
             np.diff(opens, append=len(doc)).astype("<u4").tobytes(), pack_gaps(first, opens)[0].tobytes())

@@ -2,12 +2,14 @@
 replaying a batch changes nothing and any split of the messages into
 batches gives the same table."""
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import brute as BR
-from thermograph.operators.history import to_history_rows
+from thermograph.operators.history import from_station, to_history_rows
 from thermograph.operators.readings import parse_readings
 from thermograph.plans import jobs
 from thermograph.sources import decode_messages, read_table
@@ -138,3 +140,56 @@ def test_day_grain_store_gives_the_same_table(spark, folder, scratch_dir):
         store.merge(to_history_rows(parse_readings(msgs.where(F.pmod("msg_id", F.lit(2)) == k))), i)
     whole = jobs.history_merge(spark, folder, buckets=4)
     assert BR.frames_equal(as_frame(store.read()), as_frame(whole), ["id"]) == []
+
+
+def test_withdrawn_readings_leave_a_consistent_history(spark, folder, scratch_dir):
+    stored = stored_frame(folder)
+    stations = [re.findall(r"<station>\s*(.*?)\s*</station>", x) for x in stored.raw_xml]
+    stored["station"] = [s[-1] if s else None for s in stations]
+    since = pd.Timestamp("2024-02-22", tz="UTC")
+    late = stored.city.notna() & (stored.timestamp.map(BR.ns) >= BR.ns(since)).fillna(False)
+    station = stored[late].station.value_counts().index[0]
+    gone = late & (stored.station == station)
+    assert gone.any()
+    expected = stored.astype(object).drop(columns="station")
+    hit = expected.city.isin(set(expected[gone].city)) & ~gone
+    expected.loc[gone, [c for c in expected.columns if c not in ("id", "raw_xml")]] = None
+    expected = pd.concat([expected[~hit], BR.repair(expected[hit])])
+
+    store = HistoryStore(spark, f"{scratch_dir}/table", buckets=4).create(jobs.stored_history(spark, folder))
+    before = store.read()
+    faulty = from_station(store.read(), station, "2024-02-22 00:00:00")
+    assert store.withdraw(faulty, "first") == gone.sum()
+    assert BR.frames_equal(as_frame(store.read()), expected, ["id"]) == []
+    assert BR.frames_equal(as_frame(before), stored.drop(columns="station"), ["id"]) == []
+    # Neither a second run nor the same payloads bring a change.
+    assert store.withdraw(faulty, "second") == 0
+    again = parse_readings(before.join(store.read().where("city is null").select("id"), "id", "left_semi").select("raw_xml"))
+    assert store.merge(to_history_rows(again), "again").new_rows == 0
+    assert store.versions() == [0, 1]
+
+
+def test_changes_rebuild_every_version(spark, folder, scratch_dir):
+    msgs = decode_messages(read_table(spark, folder, "station_messages"))
+    store = HistoryStore(spark, f"{scratch_dir}/feed", buckets=4).create(jobs.stored_history(spark, folder))
+    for k in (1, 0, 1):
+        store.merge(to_history_rows(parse_readings(msgs.where(F.pmod("msg_id", F.lit(2)) == k))), k)
+    versions, changes = store.versions(), store.changes()
+    assert versions == [0, 1, 2]
+    table = as_frame(store.read(0)).set_index("id")
+    for version, batch in zip(versions[1:], ("1", "0")):
+        own = changes.where(F.col("batch") == batch)
+        rows, updated = as_frame(own).set_index("id"), {r.id for r in own.where("change = 'update'").collect()}
+        assert rows.index.is_unique and updated == set(rows.index) & set(table.index)
+        table = pd.concat([table.drop(rows.index, errors="ignore"), rows])
+        assert BR.frames_equal(table.reset_index(), as_frame(store.read(version)), ["id"]) == []
+
+
+def test_old_versions_can_be_dropped(spark, folder, scratch_dir):
+    store = HistoryStore(spark, f"{scratch_dir}/short", buckets=2, keep_versions=1).create()
+    msgs = decode_messages(read_table(spark, folder, "station_messages"))
+    for k in range(3):
+        store.merge(to_history_rows(parse_readings(msgs.where(F.pmod("msg_id", F.lit(30)) == k))), k)
+    assert store.read().count() > 0
+    with pytest.raises(Exception):
+        store.read(1).collect()

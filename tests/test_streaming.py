@@ -7,6 +7,7 @@ import os
 import pytest
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermograph.operators.history import to_history_rows
 from thermograph.operators.readings import parse_readings
@@ -97,6 +98,15 @@ def land_message_chunks(spark, sf_folder, landing, chunks):
          .write.parquet(f"{landing}/chunk-{i:03d}"))
 
 
+def test_a_new_checkpoint_publishes_after_the_old_versions(spark, scratch_dir):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    for process in range(2):
+        table = PublishedTable(spark, f"{scratch_dir}/t", "numbers", schema)
+        for batch in range(3 - process):
+            table.publisher()(spark.range(process * 10 + batch).toDF("n"), batch)
+    assert PublishedTable(spark, f"{scratch_dir}/t", "numbers", schema).read().count() == 11
+
+
 def message_stream(spark, landing):
     return (spark.readStream.schema(read_message_files(spark, landing, streaming=False).schema)
             .option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True)
@@ -125,7 +135,7 @@ def test_report_monitor_and_dedup_equal_batch(spark, data_dir, scratch_dir):
     landing = f"{scratch_dir}/landing"
     land_message_chunks(spark, folder, landing, 3)
     pops = PublishedTable(spark, f"{scratch_dir}/pops", "statistics", POPULATION_SCHEMA)
-    pops.replace(jobs.latest_population(spark, folder), 0)
+    pops.replace(jobs.latest_population(spark, folder))
     sink = ReportSink(spark, f"{scratch_dir}/report")
     rq = start_live_report(message_stream(spark, landing), pops, sink, f"{scratch_dir}/c1",
                            as_of="2024-04-01 00:00:00")
@@ -164,18 +174,16 @@ def test_sql_function_on_a_stream(spark, data_dir, scratch_dir):
 
 
 class FailingOnce(HistoryStore):
-    """A store whose second write dies part way, as a lost driver would."""
+    """A store that dies in its second merge when all is written but not yet published, as a
+    lost driver would. Notes what a reader sees at that moment."""
 
-    def __init__(self, *args, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.writes = 0
+    seen = None
 
-    def _write(self, rows):
-        self.writes += 1
-        if self.writes == 3:
-            super()._write(rows.where("hash(part, month) % 2 = 0"))  # some partitions are replaced
+    def _publish(self, folders):
+        if len(self.versions()) == 2:
+            self.seen = rows_of(HistoryStore(self.spark, self.root, buckets=4).read())
             raise RuntimeError("made-up failure in the middle of a micro-batch")
-        super()._write(rows)
+        super()._publish(folders)
 
 
 def test_archive_redoes_an_interrupted_batch(spark, data_dir, scratch_dir):
@@ -191,9 +199,12 @@ def test_archive_redoes_an_interrupted_batch(spark, data_dir, scratch_dir):
         pass
     assert q.exception() is not None
     store = HistoryStore(spark, root, buckets=4)
+    before = store.read()
+    assert len(store.versions()) == 2 and failing.seen == rows_of(before)
     q = start_archive(message_stream(spark, landing), store, ckpt, {"availableNow": True})
     q.awaitTermination()
     assert rows_of(store.read()) == rows_of(jobs.history_merge(spark, folder, buckets=4))
+    assert rows_of(before) == failing.seen  # a reader stays on its version
 
 
 def test_application_stops_everything_when_one_query_fails(spark, data_dir, scratch_dir):
@@ -206,7 +217,7 @@ def test_application_stops_everything_when_one_query_fails(spark, data_dir, scra
                                "updated_at_ts": "2024-03-01T18:00:00"})
 
     class Broken(HistoryStore):
-        def _write(self, rows):
+        def merge(self, rows, batch_id):
             raise RuntimeError("made-up storage failure")
 
     app = StationApplication(

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from thermograph.operators.joins import salted_join
 from thermograph.operators.latest import latest_by_key
 from thermograph.operators.ordered import HOUR_MICROS, next_greater_time, previous_smaller_time
-from thermograph.operators.readings import payload_id
+from thermograph.operators.readings import parse_readings, payload_id
+from thermograph.functions.decoder import station_sql
 from thermograph.functions.times import to_timestamp_utc
 from thermograph.sources.tables import HISTORY_COLUMNS
 
@@ -83,6 +84,15 @@ def with_current_flag(rows: DataFrame, key: str = "city", ts: str = "timestamp",
     return marked.withColumn(out, flag).drop("_current")
 
 
+def from_station(history: DataFrame, station: str, since: str | dt.datetime) -> DataFrame:
+    """Valid history rows measured at or after ``since`` whose payload names ``station``
+    (compared exactly, after trimming)."""
+    late = history.where(F.col("city").isNotNull() & (F.col("timestamp") >= F.lit(to_timestamp_utc(since))))
+    readable = parse_readings(late.select("id", "raw_xml")).where("reject_reason is distinct from 'malformed_xml'")
+    named = readable.select("id", F.expr(station_sql("raw_xml")).alias("station")).where(F.col("station") == station)
+    return history.join(named.select("id"), "id", "left_semi")
+
+
 def rebuild_history(rows: DataFrame) -> DataFrame:
     """The whole history from a set of history rows (one per payload),
     ignoring any stored intervals and flags."""

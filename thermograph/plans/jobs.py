@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from thermograph.functions.decoder import register_parse_reading
 from thermograph.functions.times import utc_date
-from thermograph.operators import approx, climate, feed, history, latest, models, population, readings
+from thermograph.operators import approx, climate, feed, history, latest, models, periods, population, readings
 from thermograph.plans import defaults
 from thermograph.session import new_work_dir
 from thermograph.sources import (
@@ -204,6 +204,21 @@ def city_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.city_hourly_profile(valid(spark, tables_dir))
 
 
+def temperature_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.temperature_spells(city_daily_temperature(spark, tables_dir))
+
+
+def hourly_temperature_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.hourly_series(valid(spark, tables_dir))
+
+
+def country_climate_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks and months of every country, from a written table of daily summaries."""
+    stations = readings.station_readings(parsed(spark, tables_dir))
+    daily = written(spark, periods.daily_summaries(stations, populations(spark, tables_dir)), "daily-summaries")
+    return periods.climate_periods(daily)
+
+
 def temperature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.temperature_outliers(valid_written(spark, tables_dir))
 
@@ -392,11 +407,20 @@ def current_temperature_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
     return current.join(pops, "city", "left")
 
 
-def history_batch_sequence(spark: SparkSession, tables_dir: str, target: str | None = None,
-                           buckets: int = defaults.HISTORY_BUCKETS) -> DataFrame:
-    """Merge the messages day by day (UTC date of arrival) into the stored
-    history, writing the table after each day, and report each step."""
-    store = HistoryStore(spark, target or new_work_dir(spark, "history-by-day"), buckets)
+def history_withdraw_station(spark: SparkSession, tables_dir: str, station: str = defaults.FAULTY_STATION,
+                             since: Moment = defaults.FAULTY_SINCE, target: str | None = None) -> DataFrame:
+    """Take the readings of a faulty station back from the stored history, write the
+    repaired table and return it."""
+    store = HistoryStore(spark, target or new_work_dir(spark, "history-withdrawn"), defaults.HISTORY_BUCKETS)
+    store.create(stored_history(spark, tables_dir))
+    store.withdraw(history.from_station(store.read(), station, since), f"withdraw-{station}")
+    return store.read()
+
+
+def merge_by_day(spark: SparkSession, tables_dir: str, store: HistoryStore) -> list[tuple]:
+    """Merge the messages day by day (UTC date of arrival) into the stored history, a
+    version each. Returns a row per day: date, messages, new rows, touched cities, current
+    rows and all rows."""
     store.create(stored_history(spark, tables_dir))
     # Decoded once and cached: the source table does not change while the
     # day-by-day merges run.
@@ -418,6 +442,21 @@ def history_batch_sequence(spark: SparkSession, tables_dir: str, target: str | N
         table_rows += stats.new_rows
         steps.append((day, count, stats.new_rows, stats.touched_cities, current_rows, table_rows))
     arrivals.unpersist()
+    return steps
+
+
+def history_batch_sequence(spark: SparkSession, tables_dir: str, target: str | None = None,
+                           buckets: int = defaults.HISTORY_BUCKETS) -> DataFrame:
+    """How the history table grows as the messages are merged day by day."""
+    store = HistoryStore(spark, target or new_work_dir(spark, "history-by-day"), buckets)
     return spark.createDataFrame(
-        steps, "batch_date DATE, messages BIGINT, new_rows BIGINT, touched_cities BIGINT, "
+        merge_by_day(spark, tables_dir, store), "batch_date DATE, messages BIGINT, new_rows BIGINT, touched_cities BIGINT, "
                "current_rows BIGINT, table_rows BIGINT")
+
+
+def history_change_feed(spark: SparkSession, tables_dir: str, target: str | None = None,
+                        buckets: int = defaults.HISTORY_BUCKETS) -> DataFrame:
+    """The rows that each day's merge added to the history table or changed in it."""
+    store = HistoryStore(spark, target or new_work_dir(spark, "history-feed"), buckets)
+    merge_by_day(spark, tables_dir, store)
+    return store.changes().withColumn("batch", F.to_date("batch")).withColumnRenamed("batch", "batch_date")

@@ -75,9 +75,22 @@ class SharedFolder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._paths(self.path(name)))
 
-    def mark(self, name: str) -> None:
-        """Create an empty file."""
-        self._files.create(self._paths(self.path(name)), True).close()
+    def create(self, name: str, text: str) -> None:
+        """Create a file that readers see in full or not at all; raises if it exists."""
+        draft = self._paths(self.path(f"_{name}-{uuid.uuid4().hex}"))
+        stream = self._files.create(draft, False)
+        stream.write(text.encode())
+        stream.close()
+        if self.has(name) or not self._files.rename(draft, self._paths(self.path(name))):
+            raise FileExistsError(self.path(name))
+
+    def read(self, name: str) -> str:
+        """The text of a file."""
+        stream = self._files.open(self._paths(self.path(name)))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def remove(self, name: str) -> None:
         """Delete a file or folder that the caller made."""

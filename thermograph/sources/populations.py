@@ -62,8 +62,9 @@ def parse_population_files(files: DataFrame) -> DataFrame:
     """
     doc = "__doc"
     parsed = files.withColumn(doc, F.expr("try_parse_json(concat('[', body, ']'))"))
-    # Parsed as a list, so that anything after the first value shows.
-    is_object = F.expr(f"coalesce(size(try_variant_get({doc}, '$', 'array<variant>')) = 1 "
+    # Parsed as a list and as a field, so that anything after the first value shows; a
+    # stray bracket ends only one of them.
+    is_object = F.expr(f"try_parse_json(concat('{{\"x\":', body, '}}')) IS NOT NULL AND coalesce(size(try_variant_get({doc}, '$', 'array<variant>')) = 1 "
                        f"AND schema_of_variant({doc}) LIKE 'ARRAY<OBJECT%', false)")
     number = F.expr(
         f"CASE WHEN {_json_type(doc, 'population_M')} IN ('BIGINT', 'DOUBLE', 'FLOAT') "

@@ -75,14 +75,13 @@ def start_population_quarantine(files: DataFrame, path: str, checkpoint: str,
 
 
 class ReportSink:
-    """Writes each micro-batch's whole report as version ``{root}/batch=<id>``
-    (overwrite: a re-run batch rewrites its own version)."""
+    """Publishes each micro-batch's whole report as a new version."""
 
     def __init__(self, spark, root: str):
         self.table = PublishedTable(spark, root, "live_report", REPORT_SCHEMA)
 
     def __call__(self, report: DataFrame, batch_id: int) -> None:
-        self.table.replace(report, batch_id)
+        self.table.replace(report)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,10 +1,10 @@
 """Versioned tables that streaming queries replace after every micro-batch.
 
-Each micro-batch writes a new version folder ``{root}/v=<batch>`` (overwrite,
-so a re-run batch rewrites the same version) and then points the global
+Each micro-batch writes a new version folder ``{root}/v=<number>`` and then points the global
 temporary view ``global_temp.<name>`` at it, so SQL readers in any session of
-the application switch from one complete version to the next. After a restart
-the last complete version on storage is the current one.
+the application switch from one complete version to the next. Numbers rise with every
+write, also when a batch runs again or a query starts anew from another checkpoint. After a
+restart the last complete version on storage is the current one.
 """
 
 from __future__ import annotations
@@ -36,13 +36,14 @@ class PublishedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
-    def replace(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as the given version and publish it. Versions that this
+    def replace(self, df: DataFrame) -> None:
+        """Write ``df`` as the next version and publish it. Versions that this
         object wrote and that are no longer read are deleted."""
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+        version = max((int(n[2:]) for n in self._folder.names() if n.startswith("v=")), default=-1) + 1
+        df.select(*self.schema.fieldNames()).write.parquet(self.path(version))
         self.version = version
         self._publish()
-        self._written = [v for v in self._written if v != version] + [version]
+        self._written.append(version)
         for old in self._written[:-KEPT_VERSIONS]:
             self._folder.remove(f"v={old:012d}")
         self._written = self._written[-KEPT_VERSIONS:]
@@ -56,5 +57,5 @@ class PublishedTable:
     def publisher(self):
         """A ``foreachBatch`` function that publishes each batch's output."""
         def publish(batch: DataFrame, batch_id: int) -> None:
-            self.replace(batch, batch_id)
+            self.replace(batch)
         return publish

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import brute as BR
 from thermograph.plans import jobs
+from thermograph.sources import parse_population_files
 
 AS_OF = "2024-04-01 00:00:00"
 
@@ -24,6 +25,14 @@ def test_population_ingest(spark, folder):
     assert BR.frames_equal(got, expected, ["file_name"]) == []
 
 
+def test_anything_after_the_object_is_malformed(spark):
+    """Made-up files, some damaged on purpose."""
+    good = '{"city": "Ostby", "country": "Nordland", "population_M": 1.5, "note": [{}]}'
+    bodies = {good: None, f" {good}\n": None, **{good + x: "malformed_json" for x in ("]", "] junk", "}", "} junk", " junk", ", 1", good)}}
+    files = spark.createDataFrame([(b, b) for b in bodies], "file_name string, body string")
+    assert {r.file_name: r.reject_reason for r in parse_population_files(files).collect()} == bodies
+
+
 def test_latest_population(spark, folder):
     files = pd.read_parquet(f"{folder}/population_files.parquet")
     expected = BR.latest_population(BR.population_ingest(files))

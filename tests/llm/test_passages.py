@@ -95,6 +95,13 @@ def test_frequent_lines_hide_no_longer_passage(spark):
         assert {(r.doc_id, k) for r in found for k in range(r.first_word, r.first_word + r.n_words)} == expected
 
 
+def test_passages_that_miss_a_word_are_not_reported(spark):
+    line = prose(random.Random(2), 49)
+    docs = spark.range(10_000).selectExpr("id as doc_id", f"concat('a', id, ' {line} b', id) as text")
+    assert repeated_passages(docs).count() == 0
+    assert repeated_passages(docs, block_suffixes=100).count() == 0
+
+
 def test_gaps_survive_packing():
     values, runs = np.array([0, 254, 255, 256, 3, 70_000, 0]), np.array([4, 2, 1])
     data, _ = pack_gaps(values, np.cumsum(runs) - runs)

@@ -1,17 +1,18 @@
 """Find passages that occur in more than one document, with a sparse suffix array.
 
-Only some suffixes are kept: those at minimisers, the positions whose next few words
-hash lowest within a stretch. The choice depends on the words alone, so two copies of a
-passage keep the same positions. Sorted by their words, copies become neighbours, and what
-a suffix has in common with its neighbours bounds what any other can share with it to the
-right. Within this bound, all windows of ``MIN_WORDS`` around a kept position are
-matched with those of every suffix that starts alike, so a line that thousands of documents
-have hides no longer passage. Windows that overlap add up to whole passages.
-
-A suffix carries 16-bit fingerprints of the words around it, enough for a passage of
-``MIN_WORDS``; longer ones hold several kept positions. The sort is spread over tasks by
-ranges, which may cut a large group of suffixes anywhere; the windows of such a group are
-matched across its parts in a second step.
+Only some suffixes are kept: those at minimisers, the positions whose next ``ANCHOR`` words
+hash lowest within some window of ``MIN_WORDS``. The choice depends on the window's words
+alone, so two copies of a passage keep the same positions. Sorted by their first words,
+copies become neighbours; a suffix that starts like none of its neighbours is alone.
+
+The others are extended to the left and right: a suffix carries a 64-bit hash of every
+window that chose it, from the one that reaches furthest left to the one that reaches
+furthest right, and each is matched with those of all suffixes that start alike. A line that
+thousands of documents have therefore hides no longer passage, and makes none. Windows
+that overlap add up to whole passages.
+
+The sort is spread over tasks by ranges, which may cut a large group of suffixes anywhere;
+the windows of such a group are matched across its parts in a second step.
 """
 
 from __future__ import annotations
@@ -23,69 +24,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograph.llm.words import mix, pieces, window_hashes, word_hashes
+from thermograph.llm.words import pieces, window_hashes, word_hashes
 
 MIN_WORDS = 50
 ANCHOR = 8  # words that decide about a position
-STRETCH = 30  # one position is kept in each run of so many
-LEFT, RIGHT = STRETCH - 1, MIN_WORDS - ANCHOR
+PLACES = MIN_WORDS - ANCHOR + 1  # positions that a window chooses from
 NO_ID = 1 << 62  # ids from here on stand for documents without one
-BLOCK_SUFFIXES = 300_000  # sorted suffixes that a task compares at once
-_SUFFIX = "suffix binary, before binary, doc long, at int"
+BLOCK_SUFFIXES = 60_000  # sorted suffixes that a task compares at once
+_SUFFIX = "anchor long, doc long, first int, windows binary"
 _MATCH = "doc long, start long, stop long, other long, window long"
-_FACTORS = mix(np.arange(1, LEFT + RIGHT + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def minimisers(anchors: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Positions with the lowest hash of some ``STRETCH`` consecutive ones of a text."""
-    if len(anchors) < STRETCH:
+def minimisers(anchors: np.ndarray) -> np.ndarray:
+    """For each run of ``PLACES`` anchors, the position of the lowest, the first if tied."""
+    if len(anchors) < PLACES:
         return np.zeros(0, np.int64)
-    lowest = np.lib.stride_tricks.sliding_window_view(anchors, STRETCH).argmin(axis=1) + np.arange(len(anchors) - STRETCH + 1)
-    return np.unique(lowest[doc[STRETCH - 1:] == doc[:len(doc) - STRETCH + 1]])
+    return np.lib.stride_tricks.sliding_window_view(anchors, PLACES).argmin(axis=1) + np.arange(len(anchors) - PLACES + 1)
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (p for b in batches for p in pieces(b, "text")):
         words, bounds = word_hashes(part.column("text"))
-        count = np.maximum(np.diff(bounds) - ANCHOR + 1, 0)
+        count = np.maximum(np.diff(bounds) - MIN_WORDS + 1, 0)
         text = np.repeat(np.arange(len(count)), count)
-        at = bounds[:-1][text] + np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-        anchors = window_hashes(words, ANCHOR)[at] if len(at) else np.zeros(0, np.uint64)
-        kept = minimisers(anchors, text)
-        at, own, anchors = at[kept], text[kept], anchors[kept]
-        marks = np.concatenate([np.maximum(words >> np.uint64(48), np.uint64(1)).astype(">u2"), np.zeros(1, ">u2")])
-
-        def around(steps: np.ndarray) -> np.ndarray:
-            place = at[:, None] + steps
-            inside = (place >= bounds[own][:, None]) & (place < bounds[own + 1][:, None])
-            return marks[np.where(inside, place, len(words))]
-
-        suffix = np.hstack([anchors.astype(">u8").view(np.uint8).reshape(-1, 8),
-                            around(ANCHOR + np.arange(RIGHT)).view(np.uint8).reshape(-1, 2 * RIGHT)])
+        if not len(text):
+            continue
+        start = bounds[:-1][text] + np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+        anchors = window_hashes(words, ANCHOR)
+        chosen = minimisers(anchors)[start]
+        opens = np.flatnonzero(np.concatenate([[True], (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])]))
+        ends = (np.append(opens, len(start)) * 8).astype(np.int32)
+        windows = np.ascontiguousarray(window_hashes(words, MIN_WORDS)[start])
         yield pa.record_batch({
-            "suffix": _binary(suffix), "before": _binary(around(-1 - np.arange(LEFT)).view(np.uint8).reshape(-1, 2 * LEFT)),
-            "doc": pa.array(part.column("doc").to_numpy()[own]), "at": pa.array((at - bounds[own]).astype(np.int32))})
-
+            "anchor": pa.array(anchors[chosen[opens]].view(np.int64)), "doc": pa.array(part.column("doc").to_numpy()[text[opens]]),
+            "first": pa.array((start - bounds[text])[opens].astype(np.int32)),
+            "windows": pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(ends), pa.py_buffer(windows)])})
 
-def _binary(rows: np.ndarray) -> pa.Array:
-    ends = (np.arange(len(rows) + 1) * rows.shape[1]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(
-        np.ascontiguousarray(rows).tobytes())])
 
-
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
+def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The window hashes of all suffixes, and how many each has."""
     ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
-    return np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].reshape(-1, width)
-
-
-def _leading(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Words that agree from the first on; places outside a text are 0 and never agree."""
-    differs = np.hstack([(a != b) | (a == 0), np.ones((len(a), 1), bool)])
-    return differs.argmax(axis=1)
-
-
-def _anchors(table: pa.Table) -> np.ndarray:
-    return _matrix(table["suffix"].chunk(0), 8 + 2 * RIGHT)[:, :8].copy().view(">u8").ravel().astype(np.uint64)
+    return np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].copy().view(np.int64), np.diff(ends) // 8
 
 
 def shared_windows(part: pa.Table, cut: list[int]) -> Iterator[pa.RecordBatch]:
@@ -95,45 +74,39 @@ def shared_windows(part: pa.Table, cut: list[int]) -> Iterator[pa.RecordBatch]:
     windows are returned too: those without a match with their place, and of the others
     the two smallest documents.
     """
-    suffix, before = (_matrix(part[c].chunk(0), w) for c, w in (("suffix", 8 + 2 * RIGHT), ("before", 2 * LEFT)))
-    anchor, after, left = _anchors(part), suffix[:, 8:].copy().view(">u2"), before.copy().view(">u2")
-    doc, at, loose = part["doc"].to_numpy(), part["at"].to_numpy().astype(np.int64), np.isin(anchor, np.array(cut, np.uint64))
-    common = np.where(anchor[1:] == anchor[:-1], _leading(after[1:], after[:-1]), -1)
-    ends = np.where(loose[[0, -1]], _leading(after[[0, -1]], after[[0, -1]]), -1)  # neighbours not seen here
-    reach, room = np.maximum(np.append(ends[0], common), np.append(common, ends[1])), _leading(left, left)
-    some = np.flatnonzero(reach + room >= RIGHT)
-    anchor, after, left, doc, at, loose, reach, room = (x[some] for x in (anchor, after, left, doc, at, loose, reach, room))
-
-    key, none = anchor.copy(), np.iinfo(np.int64).max
-    for k in range(RIGHT):
-        key += after[:, k].astype(np.uint64) * _FACTORS[LEFT + k]
-    least, most, partner = np.full(len(some), LEFT + 1), np.full(len(some), -1), np.full(len(some), none)
-    for lead in range(LEFT + 1):  # words of the window before the kept position
-        if lead:
-            key += left[:, lead - 1].astype(np.uint64) * _FACTORS[lead - 1]
-            key -= after[:, RIGHT - lead].astype(np.uint64) * _FACTORS[LEFT + RIGHT - lead]
-        here = np.flatnonzero((room >= lead) & (reach >= RIGHT - lead))
-        if not len(here):
-            continue
-        here = here[np.argsort(key[here])]
-        window, own = key[here], doc[here]
-        opens = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
-        group = np.repeat(np.arange(len(opens)), np.diff(opens, append=len(here)))
-        low = np.minimum.reduceat(own, opens)
-        second = np.minimum.reduceat(np.where(own == low[group], none, own), opens)
-        other = np.where(own == low[group], second[group], low[group])
-        hit = other != none
-        found = here[hit]
-        least[found], most[found] = np.minimum(least[found], lead), lead
-        partner[found] = np.minimum(partner[found], other[hit])
-        asks, known = np.flatnonzero(loose[here] & ~hit), np.flatnonzero(loose[here[opens]] & (second != none))
-        if len(asks) + len(known):
-            yield _rows(np.concatenate([own[asks], low[known], second[known]]),
-                        pa.array(np.append(at[here[asks]] - lead, np.zeros(2 * len(known), np.int64)),
-                                 mask=np.arange(len(asks) + 2 * len(known)) >= len(asks)),
-                        window=np.concatenate([window[asks], *2 * [window[opens[known]]]]).view(np.int64))
-    hit = most >= 0
-    yield _rows(doc[hit], at[hit] - most[hit], stop=at[hit] - least[hit] + MIN_WORDS, other=partner[hit])
+    anchor = part["anchor"].to_numpy()
+    alike, loose = np.concatenate([[False], anchor[1:] == anchor[:-1], [False]]), np.isin(anchor, cut)
+    some = np.flatnonzero(alike[1:] | alike[:-1] | loose)
+    if not len(some):
+        return
+    part, loose = part.take(pa.array(some)).combine_chunks(), loose[some]
+    window, count = _windows(part["windows"].chunk(0))
+    suffix = np.repeat(np.arange(len(some)), count)
+    start = part["first"].to_numpy().astype(np.int64)[suffix] + np.arange(len(suffix)) - np.repeat(np.cumsum(count) - count, count)
+
+    order = np.argsort(window)
+    window, suffix, start = window[order], suffix[order], start[order]
+    doc, none = part["doc"].to_numpy()[suffix], np.iinfo(np.int64).max
+    opens = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]]))
+    group = np.repeat(np.arange(len(opens)), np.diff(opens, append=len(window)))
+    low = np.minimum.reduceat(doc, opens)
+    second = np.minimum.reduceat(np.where(doc == low[group], none, doc), opens)
+    other = np.where(doc == low[group], second[group], low[group])
+    hit = other != none
+
+    # All windows of a suffix hold its first words, so those that match join up.
+    least, most, partner = np.full(len(some), none), np.full(len(some), -1), np.full(len(some), none)
+    np.minimum.at(least, suffix[hit], start[hit])
+    np.maximum.at(most, suffix[hit], start[hit])
+    np.minimum.at(partner, suffix[hit], other[hit])
+    found = most >= 0
+    yield _rows(part["doc"].to_numpy()[found], least[found], stop=most[found] + MIN_WORDS, other=partner[found])
+
+    asks, known = np.flatnonzero(loose[suffix] & ~hit), np.flatnonzero(loose[suffix[opens]] & (second != none))
+    yield _rows(np.concatenate([doc[asks], low[known], second[known]]),
+                pa.array(np.append(start[asks], np.zeros(2 * len(known), np.int64)),
+                         mask=np.arange(len(asks) + 2 * len(known)) >= len(asks)),
+                window=np.concatenate([window[asks], *2 * [window[opens[known]]]]))
 
 
 def _rows(doc: np.ndarray, start: np.ndarray | pa.Array, **more: np.ndarray) -> pa.RecordBatch:
@@ -146,10 +119,10 @@ def _compare(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.Recor
     held, cut = [], []
     for batch in (b for b in batches if b.num_rows):
         held.append(batch)
-        cut = cut or [int(_anchors(pa.Table.from_batches([batch]))[0])]
+        cut = cut or [batch["anchor"][0].as_py()]
         if sum(b.num_rows for b in held) >= block:
-            table = pa.Table.from_batches(held).combine_chunks()
-            anchors = _anchors(table)
+            table = pa.Table.from_batches(held)
+            anchors = table["anchor"].to_numpy()
             end = int(np.searchsorted(anchors, anchors[-1]))
             if not end:
                 cut.append(int(anchors[-1]))
@@ -157,8 +130,8 @@ def _compare(batches: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.Recor
             yield from shared_windows(table.slice(0, end), cut)
             held = table.slice(end).to_batches()
     if held:
-        table = pa.Table.from_batches(held).combine_chunks()
-        yield from shared_windows(table, [*cut, int(_anchors(table)[-1])])
+        table = pa.Table.from_batches(held)
+        yield from shared_windows(table, [*cut, table["anchor"][-1].as_py()])
 
 
 def repeated_passages(docs: DataFrame, block_suffixes: int = BLOCK_SUFFIXES) -> DataFrame:
@@ -171,7 +144,7 @@ def repeated_passages(docs: DataFrame, block_suffixes: int = BLOCK_SUFFIXES) ->
     """
     doc = F.coalesce("doc_id", F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 3))
     compared = (docs.select(doc.alias("doc"), "text").mapInArrow(_suffixes, _SUFFIX)
-                .repartitionByRange("suffix", "doc").sortWithinPartitions("suffix", "doc", "at")
+                .repartitionByRange("anchor", "doc").sortWithinPartitions("anchor", "doc", "first")
                 .mapInArrow(lambda batches: _compare(batches, block_suffixes), _MATCH)
                 .checkpoint())
     # Each part of a group that was cut has at most two documents for a window.

@@ -16,7 +16,7 @@ def test_recall_order_and_ties(spark):
     rows += [(2000, None, 0), (2020, [0.0] * 16, 0), (2040, [float("nan")] * 16, 0), (2060, [None] + [1.0] * 15, 0), (None, [1.0] * 16, 0), (2080, [1.0], 0)]
     table = spark.createDataFrame(rows, KIND)
     exact = vectors.astype(float)
-    for settings, least in ((IndexSettings(codes=8, slot_vectors=100), 0.9), (IndexSettings(codes=8, visit=1.0), 1.0)):
+    for settings, least in ((IndexSettings(codes=8, slot_vectors=100, block_queries=20), 0.9), (IndexSettings(codes=8, visit=1.0), 1.0)):
         found = {}
         for r in nearest_neighbours(table, F.col("vec_id") % 20 == 0, 20, settings).orderBy("query_id", "rank").collect():
             found.setdefault(r.query_id, []).append((r.vec_id, r.score))

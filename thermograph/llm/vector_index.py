@@ -7,8 +7,9 @@ pairs, until the visited cells hold a given share of all vectors. What they hold
 by exact inner products.
 
 Cells are packed into slots of bounded size, and a large cell, such as that of a vector
-with many copies, is split over several. A task compares the queries that visit a slot
-with its vectors and returns the best of each.
+with many copies, is split over several. Queries are dealt into blocks of bounded size too.
+A task compares the queries of one block that visit a slot with the slot's vectors and
+returns the best of each.
 """
 
 from __future__ import annotations
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 class IndexSettings:
     """``sample`` bounds the vectors that codebooks are fitted on (those with the
     smallest hashes of their ids); all vectors are indexed. ``visit`` is the share of them
-    that a query looks at: unclustered vectors need more than half for a recall of 0.9."""
+    that a query looks at: unclustered vectors need more than half for a recall of 0.9.
+    A task compares about ``block_queries`` with ``slot_vectors``."""
 
     codes: int = 32
     sample: int = 20_000
     visit: float = 0.65
     slot_vectors: int = 8192
+    block_queries: int = 8192
 
 
 def codebook(vectors: np.ndarray, codes: int, rounds: int = 12) -> np.ndarray:
@@ -157,10 +160,14 @@ def nearest_neighbours(vectors: DataFrame, asks: Column, k: int = 20, settings:
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
 
     place = F.array(*map(F.lit, first.tolist())), F.array(*map(F.lit, parts.tolist()))
-    dealt = indexed.withColumn("slot", F.get(place[0], "cell") + F.pmod(F.xxhash64("vec_id"), F.get(place[1], "cell")))
-    routed = indexed.filter(asks).select("vec_id", "embedding").mapInArrow(
-        route, "slot long, vec_id long, embedding array<double>, cells array<int>")
-    best = (routed.groupBy("slot").cogroup(dealt.select("slot", "vec_id", "embedding", "cell").toDF(
-        "slot", "vec_id", "embedding", "cell").groupBy("slot")).applyInArrow(compare, "query_id long, vec_id long, score double"))
+    queries = indexed.filter(asks).select("vec_id", "embedding")
+    blocks = max(-(-queries.count() // settings.block_queries), 1)
+    dealt = indexed.select(
+        (F.get(place[0], "cell") + F.pmod(F.xxhash64("vec_id"), F.get(place[1], "cell"))).alias("slot"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vec_id", "embedding", "cell")
+    routed = queries.mapInArrow(route, "slot long, vec_id long, embedding array<double>, cells array<int>").withColumn(
+        "block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+    best = (routed.groupBy("slot", "block").cogroup(dealt.groupBy("slot", "block"))
+            .applyInArrow(compare, "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

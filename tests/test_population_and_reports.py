@@ -33,6 +33,15 @@ def test_anything_after_the_object_is_malformed(spark):
     assert {r.file_name: r.reject_reason for r in parse_population_files(files).collect()} == bodies
 
 
+def test_ignored_fields_can_repeat(spark):
+    """Made-up files that name a field twice, some damaged on purpose."""
+    good = '{"note": 1, "city": "Ostby", "country": "Nordland", "population_M": 1.5, "note": {"a": 1, "a": 2}}'
+    bad = [good + x for x in ("]", "] junk", "}", "} junk", " junk", ", 1", good)] + [good[:-1], good.replace('"', "'"), good.replace("1.5", "NaN")]
+    rows = parse_population_files(spark.createDataFrame([(b,) for b in [good, f" {good}\n", *bad]], "body string")).collect()
+    assert [(r.city, r.country, r.population_M, r.reject_reason) for r in rows] == [
+        *[("Ostby", "Nordland", 1.5, None)] * 2, *[(None, None, None, "malformed_json")] * len(bad)]
+
+
 def test_latest_population(spark, folder):
     files = pd.read_parquet(f"{folder}/population_files.parquet")
     expected = BR.latest_population(BR.population_ingest(files))

@@ -50,6 +50,11 @@ def _json_string(doc: str, field: str) -> str:
             f"THEN try_variant_get({doc}, '$[0].{field}', 'string') END")
 
 
+# Read by name, an object may repeat its other fields; a variant allows no field twice.
+_FIELDS = "STRUCT<city: VARIANT, country: VARIANT, population_M: VARIANT, updated_at_ts: VARIANT>"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
 def parse_population_files(files: DataFrame) -> DataFrame:
     """Parse each file body as one JSON document.
 
@@ -58,14 +63,19 @@ def parse_population_files(files: DataFrame) -> DataFrame:
     number as a double; NULL otherwise, a quoted number included) and
     ``reject_reason``: ``malformed_json`` for invalid JSON or a non-object,
     else ``missing_city`` or ``missing_country`` for a NULL or blank name.
-    Field names match exactly and other fields are ignored.
+    Field names match exactly and other fields are ignored. Of a repeated field the last
+    value counts.
     """
     doc = "__doc"
-    parsed = files.withColumn(doc, F.expr("try_parse_json(concat('[', body, ']'))"))
+    as_list, as_field = "concat('[', body, ']')", "concat('{\"x\":', body, '}')"
+    parsed = files.withColumn(doc, F.expr(
+        f"coalesce(try_parse_json({as_list}), to_variant_object(from_json({as_list}, 'ARRAY<{_FIELDS}>', {_STRICT})))"))
     # Parsed as a list and as a field, so that anything after the first value shows; a
     # stray bracket ends only one of them.
-    is_object = F.expr(f"try_parse_json(concat('{{\"x\":', body, '}}')) IS NOT NULL AND coalesce(size(try_variant_get({doc}, '$', 'array<variant>')) = 1 "
-                       f"AND schema_of_variant({doc}) LIKE 'ARRAY<OBJECT%', false)")
+    nothing_after = (f"(try_parse_json({as_field}) IS NOT NULL OR "
+                     f"from_json(concat('[', {as_field}, ']'), 'ARRAY<STRUCT<x: {_FIELDS}>>', {_STRICT}) IS NOT NULL)")
+    is_object = F.expr(f"coalesce(size(try_variant_get({doc}, '$', 'array<variant>')) = 1 "
+                       f"AND schema_of_variant({doc}) LIKE 'ARRAY<OBJECT%' AND {nothing_after}, false)")
     number = F.expr(
         f"CASE WHEN {_json_type(doc, 'population_M')} IN ('BIGINT', 'DOUBLE', 'FLOAT') "
         f"OR {_json_type(doc, 'population_M')} LIKE 'DECIMAL%' "

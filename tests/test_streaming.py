@@ -65,7 +65,7 @@ def test_population_table_survives_a_restart(spark, scratch_dir):
 def test_old_versions_are_deleted(spark, scratch_dir):
     table = PublishedTable(spark, f"{scratch_dir}/t", "versions_test", POPULATION_SCHEMA)
     for version in range(6):
-        table.replace(spark.createDataFrame([("N", "O", float(version))], POPULATION_SCHEMA), version)
+        table.replace(spark.createDataFrame([("N", "O", float(version))], POPULATION_SCHEMA))
     assert sorted(os.listdir(f"{scratch_dir}/t")) == [f"v={v:012d}" for v in (3, 4, 5)]
     assert table.read().first().population == 5.0
 

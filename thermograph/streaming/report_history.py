@@ -36,6 +36,13 @@ def interval_end(moment: str, hours: int) -> Column:
     return (F.floor(F.unix_micros(moment) / (width * 1_000_000)) + 1) * width
 
 
+def recent_on_arrival(arrived: DataFrame) -> DataFrame:
+    """Valid readings measured after midnight UTC, three days before the day they arrived on."""
+    earliest = (F.unix_date(utc_date("broker_ts")) - RECENT_DAYS).cast("long") * _DAY
+    return arrived.where(F.col("reject_reason").isNull() & (F.unix_micros("timestamp") > earliest)).select(
+        "city", "end", F.col("timestamp").alias("measured_at"), payload_id("raw_xml").alias("id"), "celsius", "fahrenheit")
+
+
 def newest_at(rows: DataFrame, keys: list[str], newest: Column, ends: list[int]) -> DataFrame:
     """For each of ``ends`` and key, the greatest ``newest`` (a struct) among rows whose
     ``end`` is not later. A task holds one row for each end of a key."""
@@ -78,9 +85,7 @@ class ReportHistory:
         if ends:
             known = self._read([published[last]] if published else []).where(F.unix_seconds("version") == last).select(
                 "city", F.lit(0).cast("long").alias("end"), "measured_at", "id", "celsius", "fahrenheit")
-            earliest = (F.unix_date(utc_date("broker_ts")) - RECENT_DAYS).cast("long") * _DAY
-            recent = arrived.where((F.col("end") > last) & F.col("reject_reason").isNull() & (F.unix_micros("timestamp") > earliest)).select(
-                "city", "end", F.col("timestamp").alias("measured_at"), payload_id("raw_xml").alias("id"), "celsius", "fahrenheit")
+            recent = recent_on_arrival(arrived.where(F.col("end") > last))
             cities = newest_at(known.union(recent), ["city"], F.struct("measured_at", "id", "celsius", "fahrenheit"), ends)
             files = usable_populations(parse_population_files(population_files)).withColumn("end", interval_end("modified_at", self.hours))
             latest = newest_at(files, ["country", "city_p"], F.struct("updated_at_ts", "population_M"), ends).select(

@@ -193,3 +193,33 @@ def test_old_versions_can_be_dropped(spark, folder, scratch_dir):
     assert store.read().count() > 0
     with pytest.raises(Exception):
         store.read(1).collect()
+
+
+def test_a_batch_looks_for_its_payloads_in_its_own_months(spark, scratch_dir):
+    """Payloads that the stored table holds elsewhere than they would go today are found all the
+    same: one as a reject, one in another month, one under an id of its own. All made up."""
+    body = ("<reading><city>{}</city><measured_at_ts>{}</measured_at_ts>"
+            "<temperature><value unit=\"celsius\">4</value></temperature></reading>")
+    rows = lambda *readings: to_history_rows(parse_readings(
+        spark.createDataFrame([(body.format(*r),) for r in readings], "raw_xml string")))
+    usual = [("Ostby", f"2031-{month:02d}-07T10:00:00") for month in range(1, 13)]
+    reject, moved, renamed = (("Ostby", f"2031-05-{day}T10:00:00") for day in (11, 12, 13))
+    blank = {c: F.lit(None) for c in COLUMNS[2:]}
+    late = F.expr("timestamp + INTERVAL 90 DAYS")
+    stored = (rows(*usual).unionByName(rows(reject).withColumns(blank))
+              .unionByName(rows(moved).withColumns({"timestamp": late, "active_from": late}))
+              .unionByName(rows(renamed).withColumn("id", F.md5(F.lit("another text")))))
+    store = HistoryStore(spark, f"{scratch_dir}/t", buckets=2).create(stored)
+    assert store.merge(rows(*usual, reject, moved), "again").new_rows == 0
+
+    may = {(r.part, r.month) for r in rows(moved).select(*store._place()).collect()}
+    files = store.stored_ids(may).inputFiles()
+    assert files and {re.search("month=([^/]+)", f)[1] for f in files} == {"2031-05", "any"}
+    assert {r.id for r in store.stored_ids(may).collect()} >= {r.id for r in rows(usual[4], reject, moved).collect()}
+
+    # Without its index the table would take them for new; decoding it afresh brings them back.
+    store._publish([f for f in store._folders() if not f.startswith("index/")])
+    assert store.stored_ids(may).where(F.col("id").isin([r.id for r in rows(reject, moved).collect()])).count() == 0
+    store.reindex()
+    assert store.merge(rows(*usual, reject, moved), "once more").new_rows == 0
+    assert store.merge(rows(reject, ("Ostby", "2031-05-14T10:00:00")), "new").new_rows == 1

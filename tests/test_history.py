@@ -185,6 +185,15 @@ def test_changes_rebuild_every_version(spark, folder, scratch_dir):
         assert BR.frames_equal(table.reset_index(), as_frame(store.read(version)), ["id"]) == []
 
 
+def test_a_text_is_written_once_however_many_batches_follow(spark, folder, scratch_dir):
+    msgs = decode_messages(read_table(spark, folder, "station_messages"))
+    store = HistoryStore(spark, f"{scratch_dir}/once", buckets=2).create(jobs.stored_history(spark, folder))
+    for k in range(3):
+        store.merge(to_history_rows(parse_readings(msgs.where(F.pmod("msg_id", F.lit(3)) == k))), k)
+    files = spark.read.option("recursiveFileLookup", True).option("mergeSchema", True).parquet(f"{scratch_dir}/once/data")
+    assert files.where("raw_xml is not null").count() == store.read().count()
+
+
 def test_old_versions_can_be_dropped(spark, folder, scratch_dir):
     store = HistoryStore(spark, f"{scratch_dir}/short", buckets=2, keep_versions=1).create()
     msgs = decode_messages(read_table(spark, folder, "station_messages"))

@@ -84,6 +84,11 @@ def test_population_as_of_never_uses_later_updates(spark, folder):
     assert rows.select("id").distinct().count() == jobs.valid_readings(spark, folder).count()
 
 
+def test_population_as_of_looks_each_reading_up_once(spark, folder):
+    plan = jobs.population_as_of_reading(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
+
+
 def test_population_as_of_matches_brute_force(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     valid = BR.valid(BR.parsed(BR.messages(f"{folder}/station_messages.parquet")))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from thermograph.functions.times import parse_event_time_sql
 from thermograph.functions.times import utc_date
-from thermograph.operators.joins import salted_join
 from thermograph.operators.latest import usable_populations
 from thermograph.operators.ordered import asof_latest, max_before_time, previous_row
 
@@ -64,19 +63,16 @@ def population_as_of_reading(valid: DataFrame, ingested: DataFrame) -> DataFrame
                .where(F.col("population_updated_at").isNotNull())
                .select(F.col("city_p").alias("city"), "country", "population_updated_at",
                        F.col("population_M").alias("population")))
-    countries = updates.select("city", "country").distinct()
-    readings = valid.select("id", "city", "timestamp")
-    per_country = salted_join(readings, countries, ["city"], "inner", salt_by=["id"])
-    looked_up = asof_latest(per_country, updates, ["city", "country"], "timestamp",
-                            "population_updated_at", ["population"], ["population"], "_m")
-    matched = looked_up.where(F.col("_m").isNotNull()).select(
-        "id", "city", "timestamp", "country", F.col("_m.population").alias("population"),
-        F.col("_m.population_updated_at").alias("population_updated_at"))
-    unmatched = readings.join(matched.select("id").distinct(), "id", "left_anti").select(
-        "id", "city", "timestamp", F.lit(None).cast("string").alias("country"),
-        F.lit(None).cast("double").alias("population"),
-        F.lit(None).cast("timestamp").alias("population_updated_at"))
-    return matched.unionByName(unmatched)
+    # What was current in all countries of a city after each of its updates; a reading then
+    # needs one lookup, and one that finds nothing keeps its row.
+    moments = updates.select("city", F.col("population_updated_at").alias("_moment")).distinct()
+    current = asof_latest(moments.join(updates.select("city", "country").distinct(), "city"), updates, ["city", "country"],
+                          "_moment", "population_updated_at", ["population"], ["population"], "_m").where(F.col("_m").isNotNull())
+    figures = current.groupBy("city", "_moment").agg(F.collect_list(
+        F.struct("country", "_m.population", "_m.population_updated_at")).alias("figures"))
+    found = asof_latest(valid.select("id", "city", "timestamp"), figures, ["city"], "timestamp", "_moment", [], ["figures"], "_m")
+    return (found.select("id", "city", "timestamp", F.explode_outer("_m.figures").alias("_f"))
+            .select("id", "city", "timestamp", "_f.country", "_f.population", "_f.population_updated_at"))
 
 
 def country_daily_temperature(enriched: DataFrame) -> DataFrame:

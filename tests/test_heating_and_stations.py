@@ -31,6 +31,11 @@ def test_station_bias_compares_stations_hour_by_hour(spark):
     assert rows == {"a": (3, 2, (2 - 1) / 2, 2), "b": (3, 2, (-2 + 1) / 2, 2)}
 
 
+def test_station_comes_out_of_the_same_parse(spark):
+    stations = station_readings(parse_readings(spark.sql("select uuid() as raw_xml")))
+    assert stations._jdf.queryExecution().optimizedPlan().toString().count("from_xml(") == 1
+
+
 def test_feed_health_counts_stale_and_late_files(spark):
     body = '{{"city": "{}", "country": "N", "population_M": 1, "updated_at_ts": {}}}'
     files = [("2031-01-08 18:00:00", body.format("ostby", '"2031-01-01T18:00:00"')), ("2031-01-08 18:00:01", body.format("Ostby", '"2031-01-01T18:00:00"')),

@@ -185,6 +185,25 @@ def test_changes_rebuild_every_version(spark, folder, scratch_dir):
         assert BR.frames_equal(table.reset_index(), as_frame(store.read(version)), ["id"]) == []
 
 
+def test_batches_merged_in_one_pass_equal_single_merges(spark, folder, scratch_dir):
+    """Same versions, changes and counts as one merge after another, with far fewer jobs."""
+    msgs = decode_messages(read_table(spark, folder, "station_messages"))
+    parsed = parse_readings(msgs).withColumn("batch", F.pmod(F.xxhash64("msg_id"), F.lit(4)).cast("string")).persist()
+    each, one = (HistoryStore(spark, f"{scratch_dir}/{n}", buckets=2).create(jobs.stored_history(spark, folder)) for n in ("each", "one"))
+    single = {k: each.merge(to_history_rows(parsed.where(F.col("batch") == k)), k) for k in "0123"}
+    spark.sparkContext.setJobGroup("one-pass", "all batches together")
+    assert one.merge_each(to_history_rows(parsed, "batch")) == single
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-pass")) < 40
+    assert one.versions() == each.versions() == [0, 1, 2, 3, 4]
+    for version in (2, 4):
+        assert BR.frames_equal(as_frame(one.read(version)), as_frame(each.read(version)), ["id"]) == []
+    a, b = (s.changes().select("batch", "change", *COLUMNS) for s in (one, each))
+    assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+    assert one.merge_each(to_history_rows(parsed, "batch")) == {}
+    parsed.unpersist()
+
+
 def test_a_text_is_written_once_however_many_batches_follow(spark, folder, scratch_dir):
     msgs = decode_messages(read_table(spark, folder, "station_messages"))
     store = HistoryStore(spark, f"{scratch_dir}/once", buckets=2).create(jobs.stored_history(spark, folder))

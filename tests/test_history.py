@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute as BR
-from thermograph.operators.history import from_station, to_history_rows
+from thermograph.operators.history import delivered_rows, from_station, to_history_rows
 from thermograph.operators.readings import parse_readings
 from thermograph.plans import jobs
 from thermograph.sources import decode_messages, read_table
@@ -251,3 +251,15 @@ def test_a_batch_looks_for_its_payloads_in_its_own_months(spark, scratch_dir):
     store.reindex()
     assert store.merge(rows(*usual, reject, moved), "once more").new_rows == 0
     assert store.merge(rows(reject, ("Ostby", "2031-05-14T10:00:00")), "new").new_rows == 1
+
+
+def test_a_merge_stores_copies_of_a_payload_once(spark, folder, scratch_dir):
+    stored = jobs.stored_history(spark, folder)
+    new = decode_messages(read_table(spark, folder, "station_messages")).where(F.col("msg_id") < 40)
+    old = stored.limit(5).select("raw_xml")
+    parsed = parse_readings(new.select("raw_xml").union(new.select("raw_xml")).union(old))
+    store = HistoryStore(spark, scratch_dir, buckets=2).create(stored)
+    expected = to_history_rows(parsed).join(stored, "id", "left_anti").count()
+    assert store.merge(delivered_rows(parsed), "twice").new_rows == expected
+    table = store.read()
+    assert table.count() == table.select("id").distinct().count() == stored.count() + expected

@@ -1,9 +1,11 @@
 """Versions of the live report against a replay in plain Python."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 import brute as BR
 from thermograph.sources import read_table
+from thermograph.sources.messages import spread_messages
 from thermograph.streaming.report_history import ReportHistory, interval_end
 
 
@@ -43,3 +45,9 @@ def test_versions_equal_a_replay_whatever_the_batches(spark, data_dir, scratch_d
     rows = ReportHistory(spark, scratch_dir).read().selectExpr("unix_seconds(version) AS v", "*").collect()
     got = {(r.v, r.city, r.country): (r.timestamp, r.population, r.celsius, r.fahrenheit) for r in rows}
     assert len(got) == len(rows) and got == replay(folder)
+
+
+def test_records_of_one_file_are_decoded_by_many_tasks(spark, data_dir):
+    messages = read_table(spark, f"{data_dir}/sf0.001", "station_messages").coalesce(1)
+    shares = [r["count"] for r in spread_messages(messages).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) >= 4 and sum(shares) == messages.count() and max(shares) < sum(shares) / 2

@@ -21,7 +21,7 @@ from thermograph.functions.times import utc_date
 from thermograph.operators.latest import usable_populations
 from thermograph.operators.readings import parse_readings, payload_id
 from thermograph.session import SharedFolder
-from thermograph.sources.messages import decode_messages
+from thermograph.sources.messages import spread_messages
 from thermograph.sources.populations import parse_population_files
 
 RECENT_DAYS = 3
@@ -77,17 +77,18 @@ class ReportHistory:
 
     def add(self, messages: DataFrame, population_files: DataFrame) -> None:
         """Add the versions of the intervals that ``messages`` arrived in."""
-        arrived = parse_readings(decode_messages(messages)).withColumn("end", interval_end("broker_ts", self.hours)).persist()
+        end = interval_end("broker_ts", self.hours).alias("end")
         published = self._ends()
         last = max(published, default=0)
         # A row for each interval of the micro-batch; those published before are left alone.
-        ends = sorted(r.end for r in arrived.select("end").distinct().collect() if r.end > last)
+        ends = sorted(r.end for r in messages.select(end).distinct().collect() if r.end > last)
         if ends:
             known = self._read([published[last]] if published else []).where(F.unix_seconds("version") == last).select(
                 "city", F.lit(0).cast("long").alias("end"), "measured_at", "id", "celsius", "fahrenheit")
-            recent = recent_on_arrival(arrived.where(F.col("end") > last))
+            recent = recent_on_arrival(parse_readings(spread_messages(messages.where(end > last))).select("*", end))
             cities = newest_at(known.union(recent), ["city"], F.struct("measured_at", "id", "celsius", "fahrenheit"), ends)
-            files = usable_populations(parse_population_files(population_files)).withColumn("end", interval_end("modified_at", self.hours))
+            landed = population_files.where(interval_end("modified_at", self.hours) <= ends[-1])
+            files = usable_populations(parse_population_files(landed)).withColumn("end", interval_end("modified_at", self.hours))
             latest = newest_at(files, ["country", "city_p"], F.struct("updated_at_ts", "population_M"), ends).select(
                 "version", F.col("city_p").alias("city"), "country", F.col("newest.population_M").alias("population"))
             folder = uuid.uuid4().hex
@@ -95,7 +96,6 @@ class ReportHistory:
              .select(F.timestamp_seconds("version").alias("version"), "country", "city", "population", "newest.celsius",
                      "newest.fahrenheit", "newest.measured_at", "newest.id").write.parquet(self._data.path(folder)))
             self._published.create(f"{ends[-1]:012d}", folder)
-        arrived.unpersist()
 
 
 def start_report_history(messages: DataFrame, population_files: DataFrame, table: ReportHistory, checkpoint: str,

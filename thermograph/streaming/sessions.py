@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thermograph.functions.times import hour_start, utc_date
 from thermograph.operators.readings import parse_readings, payload_id
 from thermograph.session import SharedFolder
-from thermograph.sources.messages import decode_messages
+from thermograph.sources.messages import spread_messages
 
 RECENT_DAYS = 3
 _DAY = 86_400_000_000
@@ -68,7 +68,7 @@ class ClosedSessions:
         """Take in messages that arrived after all earlier ones, and close what can be closed."""
         steps = self._steps()
         number, horizon, folder = steps[-1].split(".") if steps else ("-1", None, None)
-        arrived = parse_readings(decode_messages(messages)).select(
+        arrived = parse_readings(spread_messages(messages)).select(
             "city", "timestamp", "reject_reason", payload_id("raw_xml").alias("id"),
             ((F.unix_date(utc_date("broker_ts")) - RECENT_DAYS).cast("long") * _DAY).alias("earliest")).persist()
         newest = arrived.agg(F.max("earliest")).first()[0]

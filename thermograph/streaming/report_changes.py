@@ -22,7 +22,7 @@ from thermograph.functions.times import utc_date
 from thermograph.operators.latest import REPORT_COLUMNS, usable_populations
 from thermograph.operators.readings import parse_readings
 from thermograph.session import SharedFolder
-from thermograph.sources.messages import decode_messages
+from thermograph.sources.messages import spread_messages
 from thermograph.sources.populations import parse_population_files
 from thermograph.streaming.report_history import interval_end, recent_on_arrival
 
@@ -93,15 +93,16 @@ class ReportChanges:
         published = self._folders()
         last = max(published, default=0)
         before = [published[last]] if published else []
-        arrived = parse_readings(decode_messages(messages)).withColumn("end", interval_end("broker_ts", self.hours)).persist()
+        arrived = interval_end("broker_ts", self.hours).alias("end")
         files = usable_populations(parse_population_files(population_files)).select(
             F.col("city_p").alias("city"), "country", "updated_at_ts", F.col("population_M").alias("population"),
             interval_end("modified_at", self.hours).alias("end")).persist()
-        span = arrived.select("end").union(files.select("end")).where(F.col("end") > last).agg(F.min("end"), F.max("end")).first()
+        span = messages.select(arrived).union(files.select("end")).where(F.col("end") > last).agg(F.min("end"), F.max("end")).first()
         if span[0] is not None:
             end = F.greatest("end", F.lit(span[0])).alias("end")
-            new_readings = (recent_on_arrival(arrived).select("city", end, F.struct("measured_at", "id", "celsius", "fahrenheit").alias("reading"))
-                            .groupBy("city", "end").agg(F.max("reading").alias("reading")))
+            recent = recent_on_arrival(parse_readings(spread_messages(messages)).select("*", arrived))
+            new_readings = (recent.select("city", end, F.struct("measured_at", "id", "celsius", "fahrenheit").alias("reading"))
+                            .groupBy("city", "end").agg(F.max("reading").alias("reading")).persist())
             new_figures = (files.select("city", "country", end, F.struct("updated_at_ts", "population").alias("figure"))
                            .groupBy("city", "country", "end").agg(F.max("figure").alias("figure")))
             old_readings, old_figures = self._read(before, "readings", _READINGS), self._read(before, "populations", _POPULATIONS)
@@ -119,8 +120,8 @@ class ReportChanges:
                 for part in ("readings", "populations"):
                     self._data.remove(f"{self._own}/{part}")
             self._own = folder
-        for cached in (arrived, files):
-            cached.unpersist()
+            new_readings.unpersist()
+        files.unpersist()
 
 
 def start_report_changes(messages: DataFrame, population_files: DataFrame, table: ReportChanges, checkpoint: str,

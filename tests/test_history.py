@@ -253,13 +253,12 @@ def test_a_batch_looks_for_its_payloads_in_its_own_months(spark, scratch_dir):
     assert store.merge(rows(reject, ("Ostby", "2031-05-14T10:00:00")), "new").new_rows == 1
 
 
-def test_a_merge_stores_copies_of_a_payload_once(spark, folder, scratch_dir):
-    stored = jobs.stored_history(spark, folder)
-    new = decode_messages(read_table(spark, folder, "station_messages")).where(F.col("msg_id") < 40)
-    old = stored.limit(5).select("raw_xml")
-    parsed = parse_readings(new.select("raw_xml").union(new.select("raw_xml")).union(old))
-    store = HistoryStore(spark, scratch_dir, buckets=2).create(stored)
-    expected = to_history_rows(parsed).join(stored, "id", "left_anti").count()
-    assert store.merge(delivered_rows(parsed), "twice").new_rows == expected
-    table = store.read()
-    assert table.count() == table.select("id").distinct().count() == stored.count() + expected
+def test_a_merge_stores_copies_of_a_payload_once(spark, scratch_dir):
+    """Two readings and a reject, made up, each delivered three times; one was stored before."""
+    body = ("<reading><city>{}</city><measured_at_ts>2031-05-07T10:00:00</measured_at_ts>"
+            "<temperature><value unit=\"celsius\">4</value></temperature></reading>")
+    payloads = [body.format("Ostby"), body.format("Vestby"), "<reading>"]
+    parsed = parse_readings(spark.createDataFrame([(p,) for p in payloads * 3], "raw_xml string"))
+    store = HistoryStore(spark, scratch_dir, buckets=2).create(to_history_rows(parsed).where("city = 'Ostby'"))
+    assert store.merge(delivered_rows(parsed), "thrice").new_rows == 2
+    assert sorted(r.raw_xml for r in store.read().collect()) == sorted(payloads)

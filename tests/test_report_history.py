@@ -47,7 +47,8 @@ def test_versions_equal_a_replay_whatever_the_batches(spark, data_dir, scratch_d
     assert len(got) == len(rows) and got == replay(folder)
 
 
-def test_records_of_one_file_are_decoded_by_many_tasks(spark, data_dir):
-    messages = read_table(spark, f"{data_dir}/sf0.001", "station_messages").coalesce(1)
+def test_records_of_one_file_are_decoded_by_many_tasks(spark):
+    messages = spark.range(1000).coalesce(1).selectExpr(
+        "id AS msg_id", "0 AS kafka_partition", "id AS kafka_offset", "timestamp_seconds(id) AS broker_ts", "CAST('<reading/>' AS BINARY) AS value")
     shares = [r["count"] for r in spread_messages(messages).groupBy(F.spark_partition_id()).count().collect()]
-    assert len(shares) >= 4 and sum(shares) == messages.count() and max(shares) < sum(shares) / 2
+    assert len(shares) >= 4 and sum(shares) == 1000 and max(shares) < 500

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 import brute as BR
 from thermograph.operators.history import delivered_rows, from_station, to_history_rows
-from thermograph.operators.readings import parse_readings
+from thermograph.operators.readings import packed_id, parse_readings, unpacked_id
 from thermograph.plans import jobs
-from thermograph.sources import decode_messages, read_table
+from thermograph.sources import decode_messages, history_store, read_table
 from thermograph.sources.history_store import HistoryStore
 
 COLUMNS = ["id", "raw_xml", "city", "timestamp", "celsius", "fahrenheit", "active_from", "active_to",
@@ -262,3 +262,24 @@ def test_a_merge_stores_copies_of_a_payload_once(spark, scratch_dir):
     store = HistoryStore(spark, scratch_dir, buckets=2).create(to_history_rows(parsed).where("city = 'Ostby'"))
     assert store.merge(delivered_rows(parsed), "thrice").new_rows == 2
     assert sorted(r.raw_xml for r in store.read().collect()) == sorted(payloads)
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_a_merge_reads_each_key_once(spark, scratch_dir, monkeypatch, few):
+    """Made-up readings, some of them delivered twice or stored before, with few and with too many known ids."""
+    monkeypatch.setattr(history_store, "FEW", few)
+    body = ("<reading><city>{}</city><measured_at_ts>2031-05-07T10:00:00</measured_at_ts>"
+            "<temperature><value unit=\"celsius\">4</value></temperature></reading>")
+    rows = lambda *cities: delivered_rows(parse_readings(spark.createDataFrame([(body.format(c),) for c in cities], "raw_xml string")))
+    store = HistoryStore(spark, scratch_dir, buckets=1).create()
+    assert store.merge(rows("Ostby", "Vestby", "Ostby"), "first").new_rows == 2
+    assert store.merge(rows("Vestby", "Nordby", "Sorby", "Sorby"), "second").new_rows == 2
+    keys = store._keys(store._folders(), {"v0000"})
+    assert sorted(r.city for r in keys.collect()) == ["Nordby", "Ostby", "Sorby", "Vestby"]
+
+
+def test_packed_ids_can_be_unpacked(spark):
+    ids = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "0123456789abcdef", "0123456789abcdef" * 2 + "\n", "Ås", "", None]
+    got = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id().alias("p")).select("id", "p", unpacked_id("p").alias("u")).collect()
+    assert [r.u for r in got] == ids and len({r.p and bytes(r.p) for r in got}) == len(ids)
+    assert [r.id for r in got if r.p and len(r.p) == 16] == ids[:1]

@@ -249,3 +249,17 @@ def test_application_notices_a_query_that_failed_before_run(spark, data_dir, scr
     with pytest.raises(RuntimeError):
         app.run()
     assert all(q.stopped for q in app.queries)
+
+
+def test_application_removes_shuffle_files_of_finished_jobs(spark):
+    """Otherwise they pile up for as long as the application runs."""
+    from thermograph.streaming.application import Checkpoints, StationApplication
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    spark.conf.unset(setting)
+    app = StationApplication.__new__(StationApplication)
+    app.spark, app._inputs, app._triggers = spark, (None, None, None), (None, None, None)
+    app.populations, app._checkpoints = None, Checkpoints("", "", "")
+    with pytest.raises(Exception):
+        app.start()  # there is nothing to read
+    assert spark.conf.get(setting) == "true"
+    spark.conf.unset(setting)

@@ -49,6 +49,8 @@ class StationApplication:
     def start(self, drain_populations_first: bool = True) -> "StationApplication":
         # Forget queries of this session that ended before this application.
         self.spark.streams.resetTerminated()
+        # Queries that run for long would else fill the disks: shuffle files stay until the driver collects garbage.
+        self.spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
         report_msgs, archive_msgs, files = self._inputs
         report_trigger, archive_trigger, population_trigger = self._triggers
         pop_q = start_population_table(files, self.populations, self._checkpoints.populations,
